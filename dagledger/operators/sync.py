@@ -57,10 +57,8 @@ def mirror_sync(
     """
     spark = source.sparkSession
     columns = source.columns
-    stored = spark.read.parquet(path).select(*columns) if path_exists(spark, path) else source.limit(0)
-    diff = snapshot_diff(
-        stored.select(*keys, partition_col, *compare), source.select(*keys, partition_col, *compare), keys, compare
-    )
+    stored = spark.read.schema(source.schema).parquet(path).select(*columns) if path_exists(spark, path) else source.limit(0)
+    diff = snapshot_diff(stored, source, keys, [*compare, partition_col])
     part = F.coalesce(F.col(f"new_{partition_col}"), F.col(f"old_{partition_col}"))
     touched = diff.where(F.col("change") != "same").select(part.alias("p")).distinct()
     live = source.select(F.col(partition_col).alias("p")).distinct()

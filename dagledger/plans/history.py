@@ -15,6 +15,8 @@ from dagledger.operators import attempts as A
 from dagledger.operators import heartbeats as H
 from dagledger.operators import metrics as M
 from dagledger.operators import runs as R
+from dagledger.operators import state as S
+from dagledger.session import fresh_dir
 from dagledger.sources.tables import load
 
 AS_OF = "2025-12-01 00:00:00"
@@ -38,6 +40,13 @@ def runs(spark: SparkSession, root: str, columns: list[str] | None = None) -> Da
     return R.distinct_runs(load(spark, root, "dag_runs", cols))
 
 
+def task_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the task-state export into a keyed current-state table, one UTC day of recorded_at at a time."""
+    export = load(spark, root, "task_attempts", ATTEMPT_COLUMNS)
+    final = S.replay_by_day(export, fresh_dir(spark, "task_state"), "recorded_at", A.ATTEMPT_KEY, ["recorded_at", "ti_event_id"])
+    return spark.read.parquet(final).select(*ATTEMPT_COLUMNS)
+
+
 def attempt_timeout_classify(spark: SparkSession, root: str) -> DataFrame:
     return A.timeout_labels(current(spark, root, ["state", "queued_at", "start_date", "end_date"]))
 
