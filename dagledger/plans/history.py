@@ -14,6 +14,7 @@ from dagledger.functions import params as P
 from dagledger.operators import attempts as A
 from dagledger.operators import heartbeats as H
 from dagledger.operators import metrics as M
+from dagledger.operators import models as ML
 from dagledger.operators import runs as R
 from dagledger.operators import state as S
 from dagledger.session import fresh_dir
@@ -184,3 +185,19 @@ def metric_allow_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
     return M.hourly_rollup(load(spark, root, "metrics", ["sample_id", "ts", "name", "kind", "value"]))
+
+
+FORECAST_CUTOFF = "2025-11-16 00:00:00"
+
+
+def duration_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn run times from attempts started before the cut-off; predict every later attempt."""
+    scored = ML.duration_forecast(current(spark, root, ["state", "duration", "operator", "pool", "start_date"]), FORECAST_CUTOFF)
+    return scored.select(*A.ATTEMPT_KEY, "predicted_s")
+
+
+def failure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn failure risk of task instances from earlier runs; score and rank every instance."""
+    return ML.failure_risk(
+        current(spark, root, ["state"]), runs(spark, root, ["dag_id", "run_id", "logical_date"]), FORECAST_CUTOFF
+    )
