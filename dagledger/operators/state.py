@@ -72,10 +72,14 @@ def replay_by_day(
 ) -> str:
     """Apply ``rows`` as one batch per UTC day of ``time_col``, in day order; return the final snapshot.
 
-    The rows are written once, partitioned by day, so each batch reads only its
-    own day. Merges are chained lazily and a snapshot is written every
-    ``snapshot_every`` days (and after the last), which cuts the plan's lineage
-    and gives a restart point.
+    The rows are written once, partitioned by day, so each batch reads only
+    its own day. A snapshot is written after every ``snapshot_every`` days
+    (and after the last day), which cuts the plan's lineage and gives a
+    restart point. Merging is associative (per key the greatest version wins,
+    whatever the grouping), so the days between two snapshots are merged
+    into the previous snapshot in one pass, with the same result as applying
+    them one after another, at the cost of one shuffle per snapshot instead
+    of one per day.
     """
     spark = rows.sparkSession
     staged_path = fresh_dir(spark, "batches")
@@ -84,13 +88,11 @@ def replay_by_day(
     # One small entry per day of history.
     days = [r[0] for r in staged.select("batch_day").distinct().orderBy("batch_day").collect()]
     current = latest_snapshot(spark, root)
-    state = spark.read.parquet(current) if current else None
     last = current
-    for i, day in enumerate(days, start=1):
-        batch = staged.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
-        state = merge(state, batch, keys, order)
-        if i % snapshot_every == 0 or i == len(days):
-            last = snapshot_path(root, i)
-            state.write.mode("overwrite").parquet(last)
-            state = spark.read.parquet(last)
+    for start in range(0, len(days), snapshot_every):
+        period = days[start:start + snapshot_every]
+        batches = staged.where(F.col("batch_day").isin(period)).drop("batch_day")
+        state = spark.read.parquet(last) if last else None
+        last = snapshot_path(root, start + len(period))
+        merge(state, batches, keys, order).write.mode("overwrite").parquet(last)
     return last

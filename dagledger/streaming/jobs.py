@@ -48,14 +48,15 @@ def order_daily_totals(
     Documents more than ``lateness`` behind the newest run_date seen may be
     dropped; a backfill of those days repairs them. Each closed day is written once.
     """
-    parsed = parse_docs(docs.select("doc_id", "run_date", "payload"))
-    valid = parsed.where(F.col("reason").isNull()).select(
+    parsed = parse_docs(docs.select("doc_id", "run_date", "payload")).select(
         "doc_id",
         F.to_timestamp(F.col("run_date")).alias("event_time"),
+        "reason",
         map_total(F.col("amounts")).alias("doc_total"),
     )
-    unique = valid.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["doc_id"])
-    daily = unique.groupBy(F.window("event_time", "1 day")).agg(
+    unique = parsed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["doc_id"])
+    valid = unique.where(F.col("reason").isNull())
+    daily = valid.groupBy(F.window("event_time", "1 day")).agg(
         F.count("*").alias("n_docs"), F.sum("doc_total").cast(AMOUNT_TYPE).alias("total_order_value")
     )
     out = daily.select(F.to_date(F.col("window.start")).alias("run_date"), "n_docs", "total_order_value")
