@@ -224,7 +224,8 @@ def concurrency_profile(
 
     Each interval becomes a +1 event at its start and a -1 event at its end,
     netted per instant (so an end and a start at the same instant do not
-    overlap). The running level is computed per time bucket with a carried
+    overlap). The overall row carries an empty scope key and the ``overall``
+    flag, so every join key is non-NULL. The running level is computed per time bucket with a carried
     offset from earlier buckets, so a busy pool is spread over many tasks
     instead of one window partition holding its whole history.
     """
@@ -239,7 +240,7 @@ def concurrency_profile(
         )).alias("e"),
     ).select("pool", "e.t", "e.d")
     scoped = events.select(F.col("pool").alias("scope"), F.lit(False).alias("overall"), "t", "d").unionByName(
-        events.select(F.lit(None).cast("string").alias("scope"), F.lit(True).alias("overall"), "t", "d")
+        events.select(F.lit("").alias("scope"), F.lit(True).alias("overall"), "t", "d")
     )
     net = scoped.groupBy("scope", "overall", "t").agg(F.sum("d").alias("d")).withColumn(
         "b", F.date_trunc(bucket, "t")
@@ -265,7 +266,9 @@ def concurrency_profile(
         F.max("level").alias("peak"),
         F.max_by("t", F.struct(F.col("level"), -F.unix_micros("t"))).alias("first_peak_at"),
         F.coalesce(F.sum(F.when(F.col("level") > limit, span_s)), F.lit(0.0)).alias("seconds_above"),
-    ).select(F.col("scope").alias("pool"), F.col("peak").cast("bigint"), "first_peak_at", "seconds_above")
+    ).select(
+        F.when(~F.col("overall"), F.col("scope")).alias("pool"), F.col("peak").cast("bigint"), "first_peak_at", "seconds_above"
+    )
 
 
 def interval_assign(current: DataFrame, as_of: str, lookback_days: int = 7) -> DataFrame:
