@@ -24,6 +24,11 @@ from dagledger.operators.orders import parse_docs
 from dagledger.sources.sinks import path_exists
 
 
+def _trigger(writer, available_now: bool):
+    """Process what is available and stop, or keep running with a one-minute trigger."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
 def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode("append")
@@ -31,8 +36,7 @@ def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> S
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now).start()
 
 
 def file_ingest(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -108,9 +112,8 @@ def error_alerts(logs: DataFrame, sink: str, checkpoint: str, available_now: boo
             alerts = alerts.join(earlier, "log_id", "left_anti")
         alerts.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
-    query = logs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
-    return query.start()
+    writer = logs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 def keyed_upsert(
@@ -124,6 +127,5 @@ def keyed_upsert(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         S.apply_batch(state_root, batch, batch_id, keys, order)
 
-    query = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
-    return query.start()
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
