@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from dagledger.operators import logs as ops
 from dagledger.sources.logs import log_scan
-from dagledger.sources.tables import load
+from dagledger.sources.tables import load, spread
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "task_logs", ["log_id", "path", "text"])
+    return spread(load(spark, root, "task_logs", ["log_id", "path", "text"]))
 
 
 def task_log_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +37,7 @@ def ingest_log_tree(spark: SparkSession, tree_root: str, out_path: str) -> DataF
     The table under ``out_path`` is partitioned by dag_id and replaced on each
     run; the stored table is returned.
     """
-    files = log_scan(spark, tree_root, with_text=True).withColumn("log_id", F.col("path"))
+    files = spread(log_scan(spark, tree_root, with_text=True)).withColumn("log_id", F.col("path"))
     keep = ["dag_id", "run_id", "task_id", "map_index", "attempt"]
     recs = ops.explode_records(files, keep).select(*keep, "record_no", "ts", "level", "message")
     recs.write.mode("overwrite").partitionBy("dag_id").parquet(out_path)

@@ -20,3 +20,18 @@ def load(spark: SparkSession, root: str, name: str, columns: list[str] | None =
     ensure_utc(spark)
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give heavy per-row work (parsing text, JSON or archives) every core of the cluster.
+
+    A table stored as a few large files or row groups scans as only a few
+    partitions; expensive row-by-row expressions would then run in a few
+    tasks. When the scan has fewer partitions than the cluster's default
+    parallelism, the rows are spread round-robin first. Large tables already
+    scan as many partitions and are left alone (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
