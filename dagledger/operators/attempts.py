@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dagledger.operators.quantiles import exact_quantiles
+
 ATTEMPT_KEY = ["dag_id", "run_id", "task_id", "map_index", "try_number"]
 INSTANCE_KEY = ["dag_id", "run_id", "task_id", "map_index"]
 FAILED_STATES = ["failed", "up_for_retry"]
@@ -110,20 +112,26 @@ def retry_summary(current: DataFrame, retries: int = 2) -> DataFrame:
 
 
 def duration_stats(current: DataFrame) -> DataFrame:
-    """Count, mean, max and exact p50/p95 of successful run times by task, by pipeline and overall."""
-    ok = current.where((F.col("state") == "success") & F.col("duration").isNotNull())
-    stats = ok.rollup("dag_id", "task_id").agg(
-        F.grouping_id().alias("_gid"),
-        F.count("*").alias("n"),
-        F.avg("duration").alias("mean_s"),
-        F.max("duration").alias("max_s"),
-        F.percentile("duration", F.lit(0.5)).alias("p50_s"),
-        F.percentile("duration", F.lit(0.95)).alias("p95_s"),
+    """Count, mean, max and exact p50/p95 of successful run times by task, by pipeline and overall.
+
+    Percentiles are exact with linear interpolation, computed by
+    :func:`~dagledger.operators.quantiles.exact_quantiles`, so the overall
+    level is combined across tasks instead of being gathered in one buffer.
+    """
+    ok = current.where((F.col("state") == "success") & F.col("duration").isNotNull()).select(
+        "dag_id", "task_id", "duration"
+    )
+    qs = {"p50_s": 0.5, "p95_s": 0.95}
+    extra = {"mean_s": F.avg("_v"), "max_s": F.max("_v")}
+    cols = ["level", "dag_id", "task_id", "n", "mean_s", "max_s", "p50_s", "p95_s"]
+    task = exact_quantiles(ok, ["dag_id", "task_id"], "duration", qs, extra).withColumn("level", F.lit("task"))
+    dag = exact_quantiles(ok, ["dag_id"], "duration", qs, extra).withColumns(
+        {"level": F.lit("dag"), "task_id": F.lit(None).cast("string")}
     )
-    level = F.when(F.col("_gid") == 0, "task").when(F.col("_gid") == 1, "dag").otherwise("all")
-    return stats.select(
-        level.alias("level"), "dag_id", "task_id", "n", "mean_s", "max_s", "p50_s", "p95_s"
+    overall = exact_quantiles(ok, [], "duration", qs, extra).withColumns(
+        {"level": F.lit("all"), "dag_id": F.lit(None).cast("string"), "task_id": F.lit(None).cast("string")}
     )
+    return task.select(*cols).unionByName(dag.select(*cols)).unionByName(overall.select(*cols))
 
 
 def failure_streaks(current: DataFrame, min_length: int = 3) -> DataFrame:

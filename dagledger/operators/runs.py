@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagledger.operators.attempts import INSTANCE_KEY, latest_versions, seconds_between
+from dagledger.operators.quantiles import exact_quantiles
 
 # run_id naming rule: only ASCII letters, digits and _ . ~ : + -, anchored at the true end of text.
 RUN_ID_PATTERN = r"^[A-Za-z0-9_.~:+-]+\z"
@@ -168,12 +169,11 @@ def scheduling_delay(runs: DataFrame) -> DataFrame:
     sched = runs.where((F.col("run_type") == "scheduled") & F.col("start_date").isNotNull()).select(
         "dag_id", delay.alias("delay")
     )
-    return sched.groupBy("dag_id").agg(
-        F.count("*").alias("n_runs"),
-        F.avg("delay").alias("mean_delay_s"),
-        F.max("delay").alias("max_delay_s"),
-        F.percentile("delay", F.lit(0.5)).alias("p50_delay_s"),
+    out = exact_quantiles(
+        sched, ["dag_id"], "delay", {"p50_delay_s": 0.5},
+        {"mean_delay_s": F.avg("_v"), "max_delay_s": F.max("_v")},
     )
+    return out.select("dag_id", F.col("n").alias("n_runs"), "mean_delay_s", "max_delay_s", "p50_delay_s")
 
 
 def run_id_rules(runs: DataFrame) -> DataFrame:

@@ -74,3 +74,22 @@ def test_failure_streaks_break_on_other_outcomes(spark):
     df = spark.createDataFrame(rows, "dag_id string, run_id string, task_id string, map_index int, try_number int, state string, start_date timestamp, end_date timestamp")
     got = sorted((r.first_run_id, r.last_run_id, r.length) for r in A.failure_streaks(df).collect())
     assert got == [("r03", "r05", 3), ("r07", "r10", 4)]
+
+
+def test_exact_quantiles_match_interpolated_ranks(spark):
+    import numpy as np
+
+    from dagledger.operators.quantiles import exact_quantiles
+
+    rng = random.Random(3)
+    rows = [("g1" if i % 3 else "g2", float(rng.choice([1, 2, 2, 3, 300, 300, 600]) + rng.random() * (i % 2))) for i in range(5000)]
+    rows += [("g3", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    for groups in (["g"], []):
+        got = exact_quantiles(df, groups, "v", qs, accuracy=100).collect()
+        for r in got:
+            values = np.array([v for g, v in rows if not groups or g == r.g])
+            assert r.n == len(values)
+            for name, q in qs.items():
+                assert getattr(r, name) == pytest.approx(float(np.quantile(values, q)))
