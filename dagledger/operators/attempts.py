@@ -114,24 +114,30 @@ def retry_summary(current: DataFrame, retries: int = 2) -> DataFrame:
 def duration_stats(current: DataFrame) -> DataFrame:
     """Count, mean, max and exact p50/p95 of successful run times by task, by pipeline and overall.
 
-    Percentiles are exact with linear interpolation, computed by
-    :func:`~dagledger.operators.quantiles.exact_quantiles`, so the overall
-    level is combined across tasks instead of being gathered in one buffer.
+    Each success is expanded into its three levels (as a rollup does) and one
+    :func:`~dagledger.operators.quantiles.exact_quantiles` call computes all
+    groups, so the overall level is combined across tasks instead of being
+    gathered in one buffer.
     """
-    ok = current.where((F.col("state") == "success") & F.col("duration").isNotNull()).select(
-        "dag_id", "task_id", "duration"
-    )
-    qs = {"p50_s": 0.5, "p95_s": 0.95}
-    extra = {"mean_s": F.avg("_v"), "max_s": F.max("_v")}
-    cols = ["level", "dag_id", "task_id", "n", "mean_s", "max_s", "p50_s", "p95_s"]
-    task = exact_quantiles(ok, ["dag_id", "task_id"], "duration", qs, extra).withColumn("level", F.lit("task"))
-    dag = exact_quantiles(ok, ["dag_id"], "duration", qs, extra).withColumns(
-        {"level": F.lit("dag"), "task_id": F.lit(None).cast("string")}
+    ok = current.where((F.col("state") == "success") & F.col("duration").isNotNull())
+    levels = ok.select(
+        F.explode(F.array(
+            F.struct(F.lit("task").alias("level"), F.col("dag_id").alias("d"), F.col("task_id").alias("t")),
+            F.struct(F.lit("dag").alias("level"), F.col("dag_id").alias("d"), F.lit("").alias("t")),
+            F.struct(F.lit("all").alias("level"), F.lit("").alias("d"), F.lit("").alias("t")),
+        )).alias("_l"),
+        "duration",
+    ).select("_l.level", "_l.d", "_l.t", "duration")
+    stats = exact_quantiles(
+        levels, ["level", "d", "t"], "duration", {"p50_s": 0.5, "p95_s": 0.95},
+        {"mean_s": F.avg("_v"), "max_s": F.max("_v")},
     )
-    overall = exact_quantiles(ok, [], "duration", qs, extra).withColumns(
-        {"level": F.lit("all"), "dag_id": F.lit(None).cast("string"), "task_id": F.lit(None).cast("string")}
+    return stats.select(
+        "level",
+        F.when(F.col("level") != "all", F.col("d")).alias("dag_id"),
+        F.when(F.col("level") == "task", F.col("t")).alias("task_id"),
+        "n", "mean_s", "max_s", "p50_s", "p95_s",
     )
-    return task.select(*cols).unionByName(dag.select(*cols)).unionByName(overall.select(*cols))
 
 
 def failure_streaks(current: DataFrame, min_length: int = 3) -> DataFrame:

@@ -128,7 +128,7 @@ def failure_risk(current: DataFrame, runs: DataFrame, cutoff: str) -> DataFrame:
         "split", F.when(F.col("logical_date") < F.to_timestamp(F.lit(cutoff)), "train").otherwise("test")
     ).withColumn("label", F.col("failed").cast("double"))
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, tol=1e-5)
     model = Pipeline(stages=[assembler, lr]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn("risk", F.element_at(vector_to_array(F.col("probability")), 2))
     instances = scored.select(

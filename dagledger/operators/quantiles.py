@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dagledger.session import fresh_dir
+
 
 def _value_at_rank(entries, rank):
     """The value at 0-based ``rank`` in an ascending array of struct<v, c> (c = count)."""
@@ -48,6 +50,11 @@ def exact_quantiles(
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not groups:
         vals = vals.withColumn("_k", F.lit(0))
+    # Both passes read the values: store the narrow projection once rather
+    # than computing its input twice.
+    staged = fresh_dir(df.sparkSession, "quantile-values")
+    vals.write.parquet(staged)
+    vals = df.sparkSession.read.parquet(staged)
     probes = []
     for q in quantiles.values():
         probes += [max(0.0, q - margin), min(1.0, q + margin)]
