@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagledger.operators.attempts import ATTEMPT_KEY, INSTANCE_KEY
+from dagledger.session import fresh_dir
 
 # Feature groups from most to least specific; a prediction uses the first
 # group that has at least ``min_support`` training examples.
@@ -124,9 +125,14 @@ def failure_risk(current: DataFrame, runs: DataFrame, cutoff: str) -> DataFrame:
     ``run_risk``, the highest risk among the run's instances, which ranks runs
     for attention.
     """
-    data = risk_features(current, runs).withColumn(
+    features = risk_features(current, runs).withColumn(
         "split", F.when(F.col("logical_date") < F.to_timestamp(F.lit(cutoff)), "train").otherwise("test")
     ).withColumn("label", F.col("failed").cast("double"))
+    # Fitting and scoring both read the features: store them once in the shared folder.
+    spark = current.sparkSession
+    path = fresh_dir(spark, "risk-features")
+    features.write.parquet(path)
+    data = spark.read.parquet(path)
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, tol=1e-5)
     model = Pipeline(stages=[assembler, lr]).fit(data.where(F.col("split") == "train"))
