@@ -38,31 +38,50 @@ def duration_examples(current: DataFrame) -> DataFrame:
     )
 
 
-def fit_duration_model(train: DataFrame, min_support: int = 5, accuracy: int = 1000) -> list[DataFrame]:
-    """Median log run time per feature group (one small table per level of :data:`DURATION_LEVELS`)."""
+def fit_duration_model(train: DataFrame, min_support: int = 5, accuracy: int = 1000) -> list:
+    """Median log run time per feature group, one small table per level of :data:`DURATION_LEVELS`.
+
+    The last level (no features) is a single number: the overall median.
+    """
     logged = train.withColumn("_ln", F.log("duration"))
-    tables = []
+    tables: list = []
     for i, keys in enumerate(DURATION_LEVELS):
-        grouped = logged.groupBy(*keys) if keys else logged.groupBy()
-        stats = grouped.agg(
+        if not keys:
+            tables.append(logged.agg(F.percentile_approx("_ln", 0.5, accuracy)).first()[0])
+            continue
+        stats = logged.groupBy(*keys).agg(
             F.count("*").alias("_n"), F.percentile_approx("_ln", 0.5, accuracy).alias(f"_m{i}")
-        ).where(F.col("_n") >= (min_support if keys else 1))
+        ).where(F.col("_n") >= min_support)
         tables.append(stats.drop("_n"))
     return tables
 
 
-def predict_durations(model: list[DataFrame], rows: DataFrame) -> DataFrame:
-    """predicted_s for each row: exp of the most specific group's median log run time."""
+def predict_durations(model: list, rows: DataFrame) -> DataFrame:
+    """predicted_s for each row: exp of the most specific group's median log run time.
+
+    The group tables hold one row per feature combination seen in training
+    (their size follows the number of pipelines and tasks, not the data), and
+    adaptive execution broadcasts them when they are small.
+    """
     scored = rows
+    medians = []
     for i, (keys, table) in enumerate(zip(DURATION_LEVELS, model)):
-        scored = scored.join(table, keys, "left") if keys else scored.crossJoin(F.broadcast(table))
-    best = F.coalesce(*[F.col(f"_m{i}") for i in range(len(DURATION_LEVELS))])
-    return scored.withColumn("predicted_s", F.exp(best)).drop(*[f"_m{i}" for i in range(len(DURATION_LEVELS))])
+        if keys:
+            scored = scored.join(table, keys, "left")
+            medians.append(F.col(f"_m{i}"))
+        else:
+            medians.append(F.lit(table))
+    names = [f"_m{i}" for i, keys in enumerate(DURATION_LEVELS) if keys]
+    return scored.withColumn("predicted_s", F.exp(F.coalesce(*medians))).drop(*names)
 
 
 def duration_forecast(current: DataFrame, cutoff: str) -> DataFrame:
     """Learn on attempts started before ``cutoff``; predict run time for every later example."""
-    examples = duration_examples(current)
+    spark = current.sparkSession
+    # Training reads the examples once per feature level: store them once.
+    path = fresh_dir(spark, "duration-examples")
+    duration_examples(current).write.parquet(path)
+    examples = spark.read.parquet(path)
     before = F.col("start_date") < F.to_timestamp(F.lit(cutoff))
     model = fit_duration_model(examples.where(before))
     test = examples.where(~F.coalesce(before, F.lit(False)))
