@@ -232,7 +232,7 @@ def mapped_fanout(current: DataFrame) -> DataFrame:
 
 
 def concurrency_profile(
-    current: DataFrame, pool_limit: int = 200, overall_limit: int = 150, bucket: str = "hour"
+    current: DataFrame, pool_limit: int = 200, overall_limit: int = 150, bucket: str = "minute"
 ) -> DataFrame:
     """Peak overlap of [start, end) intervals per pool and overall, and time above the slot limit.
 
