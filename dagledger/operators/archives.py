@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dagledger.operators.sync import overlay_upsert
+
 MEMBER_SCHEMA = "archive_path string, member string, position int, status string, size bigint, sha256 string"
 PACKED_SCHEMA = "shard string, archive_path string, n_members int, size bigint"
 CHUNK = 1 << 20
@@ -126,5 +128,5 @@ def overlay_members(base: DataFrame, incoming: DataFrame) -> DataFrame:
         return ok.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("member", "size", "sha256")
 
     new = winners(incoming).withColumn("origin", F.lit("incoming"))
-    old = winners(base).join(new.select("member"), "member", "left_anti").withColumn("origin", F.lit("base"))
-    return new.unionByName(old).select("member", "origin", "size", "sha256")
+    old = winners(base).withColumn("origin", F.lit("base"))
+    return overlay_upsert(old, new, ["member"]).select("member", "origin", "size", "sha256")

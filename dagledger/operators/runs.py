@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dagledger.functions.rules import broken_rules
 from dagledger.operators.attempts import INSTANCE_KEY, latest_versions, seconds_between
 from dagledger.operators.quantiles import exact_quantiles
 
@@ -143,10 +144,23 @@ def latest_run_state_counts(runs: DataFrame, outcomes: DataFrame, states: list[s
     return joined.groupBy("dag_id", "run_id").agg(*counts, other)
 
 
+def keep_latest(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
+    """Retention: the ``n`` rows greatest in ``order`` (descending, left to right) per key, or overall.
+
+    Per key this is a rank limit that Spark applies before and after the
+    shuffle; without keys it is a global top-n (each task keeps its own n
+    first).
+    """
+    ordering = [F.col(c).desc() for c in order]
+    if not keys:
+        return df.orderBy(*ordering).limit(n)
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
 def keep_newest(runs: DataFrame, n: int = 25) -> DataFrame:
     """Retention: the ``n`` newest runs of each pipeline (logical_date, then run_key, descending)."""
-    w = Window.partitionBy("dag_id").orderBy(F.col("logical_date").desc(), F.col("run_key").desc())
-    return runs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    return keep_latest(runs, ["dag_id"], ["logical_date", "run_key"], n)
 
 
 def duplicate_runs(runs: DataFrame) -> DataFrame:
@@ -178,10 +192,7 @@ def scheduling_delay(runs: DataFrame) -> DataFrame:
 
 def run_id_rules(runs: DataFrame) -> DataFrame:
     """Tag each run with the naming rules its run_id breaks: allowed_chars, type_prefix."""
-    allowed = F.coalesce(F.col("run_id").rlike(RUN_ID_PATTERN), F.lit(False))
+    by_pattern = broken_rules(F.col("run_id"), [("allowed_chars", "allow", RUN_ID_PATTERN)])
     prefixed = F.coalesce(F.col("run_id").startswith(F.concat(F.col("run_type"), F.lit("__"))), F.lit(False))
-    broken = F.array_compact(F.array(
-        F.when(~allowed, F.lit("allowed_chars")),
-        F.when(~prefixed, F.lit("type_prefix")),
-    ))
+    broken = F.concat(by_pattern, F.array_compact(F.array(F.when(~prefixed, F.lit("type_prefix")))))
     return runs.select("run_key", "run_id", broken.alias("broken"))

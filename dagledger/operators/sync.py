@@ -36,6 +36,15 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str], compare: list
     return joined.withColumn("change", change).drop("_in_old", "_in_new")
 
 
+def overlay_upsert(base: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Keyed union: incoming rows replace base rows with the same key; other base rows stay.
+
+    Unlike :func:`mirror_sync` nothing is ever deleted.
+    """
+    kept = base.join(incoming.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(incoming.select(*base.columns))
+
+
 def partition_folder(spark: SparkSession, path: str, partition_col: str, value: str) -> str:
     """The folder that holds one partition value of a table (values are path-escaped as Spark does)."""
     utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

@@ -85,3 +85,11 @@ def test_backfill_replaces_only_range(spark, tmp_path):
     second = interval_backfill(recomputed, path, "run_date", "2025-10-01", "2025-10-31")
     assert second["written"] == ["2025-10-01"]
     assert {(r.run_date, r.total) for r in spark.read.parquet(path).collect()} == stored
+
+
+def test_overlay_upsert_never_deletes(spark):
+    from dagledger.operators.sync import overlay_upsert
+
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    incoming = spark.createDataFrame([(2, "B"), (3, "C")], "k long, v string")
+    assert sorted(tuple(r) for r in overlay_upsert(base, incoming, ["k"]).collect()) == [(1, "a"), (2, "B"), (3, "C")]
