@@ -64,3 +64,17 @@ def first_errors(logs: DataFrame) -> DataFrame:
         F.col("_e.ts").alias("first_error_ts"),
         F.substring_index(F.col("_e.message"), "\n", 1).alias("first_error_line"),
     )
+
+
+def log_volume(logs: DataFrame) -> DataFrame:
+    """Per pipeline, task and level: records, files and message characters, to find noisy tasks."""
+    fields = LR.path_fields(F.col("path"))
+    recs = explode_records(
+        logs.select("log_id", "text", fields["dag_id"].alias("dag_id"), fields["task_id"].alias("task_id")),
+        ["log_id", "dag_id", "task_id"],
+    ).dropDuplicates(["log_id", "record_no"])
+    return recs.groupBy("dag_id", "task_id", "level").agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct("log_id").alias("n_files"),
+        F.sum(F.length("message")).cast("bigint").alias("message_chars"),
+    )

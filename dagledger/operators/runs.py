@@ -125,6 +125,33 @@ def sla_misses(dags: DataFrame, runs: DataFrame, current: DataFrame, as_of: str)
     return joined.where(miss).select(*INSTANCE_KEY, "deadline", "first_success_at")
 
 
+def sla_miss_rate_daily(dags: DataFrame, runs: DataFrame, current: DataFrame, as_of: str) -> DataFrame:
+    """Per pipeline and UTC day of the deadline: task instances with a deadline, misses and the miss rate.
+
+    Instances and deadlines are as in :func:`sla_misses`; deadlines after
+    ``as_of`` whose first success has not come yet are not counted (their
+    outcome is still open).
+    """
+    run = latest_versions(
+        runs.select("dag_id", "run_id", "run_key", "data_interval_end"), ["dag_id", "run_id"], ["run_key"]
+    )
+    slas = dags.where(F.col("sla_seconds").isNotNull()).select("dag_id", "sla_seconds")
+    deadlines = run.join(slas, "dag_id").select(
+        "dag_id", "run_id",
+        (F.col("data_interval_end") + F.make_dt_interval(secs=F.col("sla_seconds"))).alias("deadline"),
+    )
+    firsts = current.groupBy(*INSTANCE_KEY).agg(
+        F.min(F.when(F.col("state") == "success", F.col("end_date"))).alias("first_success_at")
+    )
+    joined = firsts.join(deadlines, ["dag_id", "run_id"])
+    as_of_ts = F.to_timestamp(F.lit(as_of))
+    decided = joined.where(F.col("first_success_at").isNotNull() | (F.col("deadline") < as_of_ts))
+    missed = (F.col("first_success_at") > F.col("deadline")) | F.col("first_success_at").isNull()
+    return decided.groupBy("dag_id", F.to_date("deadline").alias("deadline_day")).agg(
+        F.count("*").alias("n_instances"), F.count_if(missed).alias("n_missed")
+    ).withColumn("miss_rate", F.col("n_missed") / F.col("n_instances"))
+
+
 def latest_run_state_counts(runs: DataFrame, outcomes: DataFrame, states: list[str]) -> DataFrame:
     """Task instances by final state in each pipeline's latest run (greatest logical_date, then run_key).
 

@@ -124,6 +124,15 @@ def sla_misses(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sla_miss_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of task instances missing their pipeline's deadline, per pipeline and deadline day."""
+    dags = load(spark, root, "dags", ["dag_id", "sla_seconds"])
+    return R.sla_miss_rate_daily(
+        dags, runs(spark, root, ["dag_id", "run_id", "data_interval_end"]),
+        current(spark, root, ["state", "end_date"]), AS_OF,
+    )
+
+
 def latest_run_state_counts(spark: SparkSession, root: str) -> DataFrame:
     outcomes = A.instance_outcomes(current(spark, root, ["state"]))
     return R.latest_run_state_counts(

@@ -26,6 +26,10 @@ def log_secret_scan(spark: SparkSession, root: str) -> DataFrame:
     return ops.mask_log_secrets(_logs(spark, root))
 
 
+def log_volume_by_task(spark: SparkSession, root: str) -> DataFrame:
+    return ops.log_volume(_logs(spark, root))
+
+
 def scan_log_tree(spark: SparkSession, tree_root: str) -> DataFrame:
     """Files of a task-log tree with their path fields and sizes (contents are not read)."""
     return log_scan(spark, tree_root)

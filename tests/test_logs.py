@@ -90,3 +90,11 @@ def test_parse_matches_line_rule_on_tables(spark, data_dir, scale):
     table = pd.read_parquet(f"{root}/task_logs.parquet").drop_duplicates("log_id")
     expected = sum(len(log_records(t)) for t in table.text)
     assert len(parsed) == expected
+
+
+def test_log_volume(logs):
+    got = {(r.dag_id, r.task_id, r.level): (r.n_records, r.n_files) for r in ops.log_volume(logs).collect()}
+    assert got[("d1", "t1", "INFO")] == (1, 1)
+    assert got[("d1", "t1", "ERROR")] == (1, 1)
+    assert got[("d2", "t3", "ERROR")] == (1, 1)
+    assert ("d2", "t4", "INFO") not in got
