@@ -19,6 +19,7 @@ def _zip(members):
 
 
 def test_members_and_statuses(spark):
+    # Made-up archives: unsafe member names and a deliberately truncated copy.
     good = _zip([("a.py", b"print(1)"), ("dir/", b""), ("dir/empty.txt", b""), ("../evil.py", b"x"), ("/abs.py", b"y")])
     corrupt = good[: len(good) // 2]  # a truncated archive: its directory is lost
     df = spark.createDataFrame([("p/good.zip", good), ("p/bad.zip", corrupt)], "path string, content binary")

@@ -58,3 +58,25 @@ def test_critical_path_follows_dependencies(spark, tmp_path):
     )
     row = L.critical_paths(attempts, edges, str(tmp_path)).collect()[0]
     assert row.path == ["a", "b"] and row.critical_path_s == pytest.approx(40.0) and row.run_span_s == pytest.approx(40.0)
+
+
+def test_downstream_impact_matches_brute_force(spark, data_dir):
+    from dagledger.plans.lineage import downstream_impact
+
+    root = f"{data_dir}/sf0.01"
+    attempts = pd.read_parquet(f"{root}/task_attempts.parquet").sort_values(["recorded_at", "ti_event_id"])
+    current = attempts.drop_duplicates(["dag_id", "run_id", "task_id", "map_index", "try_number"], keep="last")
+    final = current.sort_values("try_number").groupby(["dag_id", "run_id", "task_id", "map_index"]).tail(1)
+    edges = pd.read_parquet(f"{root}/lineage_edges.parquet")
+    reach: dict = {}
+    for a, d in closure(list(zip(edges.src_id, edges.dst_id))):
+        reach.setdefault(a, set()).add(d)
+    outputs = edges.groupby(["dag_id", "task_id"]).dst_id.apply(set).to_dict()
+    expected = {}
+    for r in final[final.state == "failed"].itertuples():
+        outs = outputs.get((r.dag_id, r.task_id))
+        if outs:
+            affected = set(outs).union(*[reach.get(o, set()) for o in outs])
+            expected[(r.dag_id, r.run_id, r.task_id, r.map_index)] = (len(outs), len(affected))
+    got = {(x.dag_id, x.run_id, x.task_id, x.map_index): (x.n_outputs, x.n_affected) for x in downstream_impact(spark, root).collect()}
+    assert got == expected
