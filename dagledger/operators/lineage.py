@@ -22,8 +22,8 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a round's result to the shared folder and continue from the stored copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a round's result to a new folder and continue from the stored copy (never overwrites)."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -88,11 +88,13 @@ def replay_by_day(
     # One small entry per day of history.
     days = [r[0] for r in staged.select("batch_day").distinct().orderBy("batch_day").collect()]
     current = latest_snapshot(spark, root)
+    base = int(current.rsplit("=", 1)[1]) if current else 0
     last = current
     for start in range(0, len(days), snapshot_every):
         period = days[start:start + snapshot_every]
         batches = staged.where(F.col("batch_day").isin(period)).drop("batch_day")
         state = spark.read.parquet(last) if last else None
-        last = snapshot_path(root, start + len(period))
-        merge(state, batches, keys, order).write.mode("overwrite").parquet(last)
+        # New snapshots continue after the existing ones and are written once.
+        last = snapshot_path(root, base + start + len(period))
+        merge(state, batches, keys, order).write.parquet(last)
     return last

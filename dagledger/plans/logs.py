@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dagledger.operators import logs as ops
 from dagledger.sources.logs import log_scan
+from dagledger.sources.sinks import overwrite_partitions
 from dagledger.sources.tables import load, spread
 
 
@@ -38,13 +39,14 @@ def scan_log_tree(spark: SparkSession, tree_root: str) -> DataFrame:
 def ingest_log_tree(spark: SparkSession, tree_root: str, out_path: str) -> DataFrame:
     """The whole log job: scan the tree, parse records, attach path fields, store by pipeline.
 
-    The table under ``out_path`` is partitioned by dag_id and replaced on each
-    run; the stored table is returned.
+    The table under ``out_path`` is partitioned by dag_id; a run replaces the
+    partitions of the pipelines it read and leaves others alone. The stored
+    table is returned.
     """
     files = spread(log_scan(spark, tree_root, with_text=True)).withColumn("log_id", F.col("path"))
     keep = ["dag_id", "run_id", "task_id", "map_index", "attempt"]
     recs = ops.explode_records(files, keep).select(*keep, "record_no", "ts", "level", "message")
-    recs.write.mode("overwrite").partitionBy("dag_id").parquet(out_path)
+    overwrite_partitions(recs, out_path, ["dag_id"])
     # Read back with the written schema so partition values stay text.
     schema = recs.select(*[c for c in recs.columns if c != "dag_id"], "dag_id").schema
     stored = spark.read.schema(schema).parquet(out_path)
