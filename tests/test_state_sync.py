@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from dagledger.operators import state as S
 from dagledger.operators.backfill import interval_backfill
