@@ -93,3 +93,27 @@ def test_exact_quantiles_match_interpolated_ranks(spark):
             assert r.n == len(values)
             for name, q in qs.items():
                 assert getattr(r, name) == pytest.approx(float(np.quantile(values, q)))
+
+
+def test_approx_percentiles_within_rank_error(spark, data_dir):
+    import math
+
+    import numpy as np
+    import pandas as pd
+
+    from dagledger.plans import history as Hp
+
+    root = f"{data_dir}/sf0.01"
+    table = pd.read_parquet(f"{root}/task_attempts.parquet").sort_values(["recorded_at", "ti_event_id"])
+    current = table.drop_duplicates(["dag_id", "run_id", "task_id", "map_index", "try_number"], keep="last")
+    ok = current[(current.state == "success") & current.duration.notna()]
+    got = {r.dag_id: r for r in Hp.approx_duration_percentiles(spark, root).collect()}
+    assert set(got) == set(ok.dag_id)
+    for dag, group in ok.groupby("dag_id"):
+        values = np.sort(group.duration.values)
+        n = len(values)
+        assert got[dag].n == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = values[max(1, math.ceil(q * n - 0.01 * n)) - 1]
+            hi = values[min(n, math.ceil(q * n + 0.01 * n)) - 1]
+            assert lo <= getattr(got[dag], name) <= hi

@@ -80,3 +80,19 @@ def test_downstream_impact_matches_brute_force(spark, data_dir):
             expected[(r.dag_id, r.run_id, r.task_id, r.map_index)] = (len(outs), len(affected))
     got = {(x.dag_id, x.run_id, x.task_id, x.map_index): (x.n_outputs, x.n_affected) for x in downstream_impact(spark, root).collect()}
     assert got == expected
+
+
+def test_critical_paths_follow_dependencies_on_tables(spark, data_dir):
+    from dagledger.plans.lineage import dag_critical_path
+
+    root = f"{data_dir}/sf0.01"
+    edges = pd.read_parquet(f"{root}/lineage_edges.parquet")
+    writes = edges.groupby(["dag_id", "task_id"]).dst_id.apply(set).to_dict()
+    reads = edges.groupby(["dag_id", "task_id"]).src_id.apply(set).to_dict()
+    rows = dag_critical_path(spark, root).collect()
+    assert rows
+    for r in rows:
+        assert len(set(r.path)) == len(r.path) == r.n_tasks
+        for up, down in zip(r.path, r.path[1:]):
+            assert writes.get((r.dag_id, up), set()) & reads.get((r.dag_id, down), set())
+        assert r.critical_path_s >= 0
