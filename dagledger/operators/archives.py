@@ -124,7 +124,8 @@ def overlay_members(base: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     def winners(side: DataFrame) -> DataFrame:
         ok = side.where(F.col("status") == "ok")
-        w = Window.partitionBy("member").orderBy(F.col("archive_path").desc())
+        # The greatest archive path wins; within one archive a repeated name's later entry wins.
+        w = Window.partitionBy("member").orderBy(F.col("archive_path").desc(), F.col("position").desc())
         return ok.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("member", "size", "sha256")
 
     new = winners(incoming).withColumn("origin", F.lit("incoming"))
