@@ -231,17 +231,17 @@ def mapped_fanout(current: DataFrame) -> DataFrame:
     )
 
 
-def concurrency_profile(
-    current: DataFrame, pool_limit: int = 200, overall_limit: int = 150, bucket: str = "minute"
-) -> DataFrame:
-    """Peak overlap of [start, end) intervals per pool and overall, and time above the slot limit.
-
-    Each interval becomes a +1 event at its start and a -1 event at its end,
-    netted per instant (so an end and a start at the same instant do not
-    overlap). The overall row carries an empty scope key and the ``overall``
-    flag, so every join key is non-NULL. The running level is computed per time bucket with a carried
-    offset from earlier buckets, so a busy pool is spread over many tasks
-    instead of one window partition holding its whole history.
+def concurrency_levels(current: DataFrame, bucket: str = "minute") -> DataFrame:
+    """The running count of occupied [start, end) intervals, per pool and overall, at every instant.
+
+    Returns scope (the pool; '' for the overall row), overall, t, next_t and
+    level, the count holding during [t, next_t). Each interval becomes a +1
+    event at its start and a -1 event at its end, netted per instant (so an end
+    and a start at the same instant do not overlap). The overall row carries an
+    empty scope key and the ``overall`` flag, so every join key is non-NULL.
+    The running level is computed per time bucket with a carried offset from
+    earlier buckets, so a busy pool is spread over many tasks instead of one
+    window partition holding its whole history.
     """
     spans = current.where(
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") > F.col("start_date"))
@@ -269,22 +269,65 @@ def concurrency_profile(
         F.lead("b_first").over(wb).alias("next_b_first"),
     )
     wt = Window.partitionBy("scope", "overall", "b").orderBy("t")
-    levels = (
+    return (
         net.join(offsets, ["scope", "overall", "b"])
         .withColumn("level", F.col("offset") + F.sum("d").over(wt.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_t", F.coalesce(F.lead("t").over(wt), F.col("next_b_first")))
+        .select("scope", "overall", "t", "next_t", "level")
     )
-    limit = F.when(F.col("overall"), F.lit(overall_limit)).otherwise(F.lit(pool_limit))
+
+
+def _limit(pool_limit: int, overall_limit: int):
+    return F.when(F.col("overall"), F.lit(overall_limit)).otherwise(F.lit(pool_limit))
+
+
+def concurrency_profile(
+    current: DataFrame, pool_limit: int = 200, overall_limit: int = 150, bucket: str = "minute"
+) -> DataFrame:
+    """Peak overlap of [start, end) intervals per pool and overall, and time above the slot limit.
+
+    See :func:`concurrency_levels` for how the running count is computed.
+    """
+    levels = concurrency_levels(current, bucket)
     span_s = seconds_between(F.col("t"), F.col("next_t"))
     return levels.groupBy("scope", "overall").agg(
         F.max("level").alias("peak"),
         F.max_by("t", F.struct(F.col("level"), -F.unix_micros("t"))).alias("first_peak_at"),
-        F.coalesce(F.sum(F.when(F.col("level") > limit, span_s)), F.lit(0.0)).alias("seconds_above"),
+        F.coalesce(F.sum(F.when(F.col("level") > _limit(pool_limit, overall_limit), span_s)), F.lit(0.0)).alias("seconds_above"),
     ).select(
         F.when(~F.col("overall"), F.col("scope")).alias("pool"), F.col("peak").cast("bigint"), "first_peak_at", "seconds_above"
     )
 
 
+def slot_saturation(current: DataFrame, pool_limit: int = 200, overall_limit: int = 150) -> DataFrame:
+    """Per pool (and overall, pool NULL) and UTC hour: seconds the running count exceeded the limit, and its share.
+
+    Segments of constant level above the limit are split at hour boundaries;
+    only hours with time above the limit appear.
+    """
+    levels = concurrency_levels(current).where(
+        F.col("next_t").isNotNull() & (F.col("level") > _limit(pool_limit, overall_limit))
+    )
+    hours = levels.withColumn(
+        "hour_start",
+        F.explode(F.sequence(
+            F.date_trunc("hour", "t"),
+            F.date_trunc("hour", F.col("next_t") - F.expr("INTERVAL 1 MICROSECOND")),
+            F.expr("INTERVAL 1 HOUR"),
+        )),
+    )
+    overlap = seconds_between(
+        F.greatest(F.col("t"), F.col("hour_start")),
+        F.least(F.col("next_t"), F.col("hour_start") + F.expr("INTERVAL 1 HOUR")),
+    )
+    return hours.groupBy("scope", "overall", "hour_start").agg(F.sum(overlap).alias("seconds_above")).select(
+        F.when(~F.col("overall"), F.col("scope")).alias("pool"),
+        "hour_start",
+        "seconds_above",
+        (F.col("seconds_above") / F.lit(3600.0)).alias("share_above"),
+    )
+
+
 def interval_assign(current: DataFrame, as_of: str, lookback_days: int = 7) -> DataFrame:
     """Attach the daily UTC interval [midnight, midnight + 1 day) holding each attempt's start.
 

@@ -72,6 +72,11 @@ def concurrency_profile(spark: SparkSession, root: str) -> DataFrame:
     return A.concurrency_profile(current(spark, root, ["pool", "start_date", "end_date"]))
 
 
+def pool_slot_saturation(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool and hour, how long running attempts exceeded the slot limit (200 per pool, 150 overall)."""
+    return A.slot_saturation(current(spark, root, ["pool", "start_date", "end_date"]))
+
+
 def flaky_tasks(spark: SparkSession, root: str) -> DataFrame:
     return A.flaky_tasks(current(spark, root, ["state"]))
 

@@ -117,3 +117,29 @@ def test_approx_percentiles_within_rank_error(spark, data_dir):
             lo = values[max(1, math.ceil(q * n - 0.01 * n)) - 1]
             hi = values[min(n, math.ceil(q * n + 0.01 * n)) - 1]
             assert lo <= getattr(got[dag], name) <= hi
+
+
+def test_slot_saturation_matches_sweep(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(200):
+        start = rng.randrange(0, 2 * 86400)
+        rows.append(("d", f"r{i}", "t", -1, 1, rng.choice(["p1", "p2"]), sec(start), sec(start + rng.choice([60, 3000, 7200, 9000]))))
+    df = spark.createDataFrame(rows, "dag_id string, run_id string, task_id string, map_index int, try_number int, pool string, start_date timestamp, end_date timestamp")
+    got = {(r.pool, r.hour_start): r.seconds_above for r in A.slot_saturation(df, pool_limit=3, overall_limit=5).collect()}
+    for pool, limit in (("p1", 3), (None, 5)):
+        spans = [(s, e) for _, _, _, _, _, p, s, e in rows if pool is None or p == pool]
+        points = sorted({t for s, e in spans for t in (s, e)})
+        expected: dict = {}
+        for t, nxt in zip(points, points[1:]):
+            if sum(1 for s, e in spans if s <= t < e) > limit:
+                cur = t
+                while cur < nxt:
+                    hour = cur.replace(minute=0, second=0, microsecond=0)
+                    end = min(nxt, hour + datetime.timedelta(hours=1))
+                    expected[hour] = expected.get(hour, 0.0) + (end - cur).total_seconds()
+                    cur = end
+        mine = {h: v for (p, h), v in got.items() if p == pool}
+        assert set(mine) == set(expected)
+        for h, v in expected.items():
+            assert mine[h] == pytest.approx(v)
