@@ -214,3 +214,17 @@ def near_duplicate_groups(
     return members.join(groups, "same_as", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "same_as", "doc_id").alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
+
+    Of rows that repeat a ``doc_id`` one stays. Rows without ``doc_id`` cannot be told
+    apart and all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, percent).where("doc_id is not null")
+    by_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    decided = staged(by_id.where("n > 1 or doc_id <> component_id"), "duplicates")
+    single = docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = decided.where("doc_id = component_id").select("doc_id")
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
