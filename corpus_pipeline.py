@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dagledger.llm.decontamination import decontaminate
+from dagledger.llm.joins import beside_texts
 from dagledger.llm.line_dedup import drop_shared_lines
 from dagledger.llm.mixing import mix_sources
 from dagledger.llm.near_duplicates import drop_near_duplicates
@@ -22,7 +23,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     """Leave out documents that the classifier ranks below its cut; documents without an id stay."""
     scores = score_quality(docs, load(spark, root, "labels"))
     rejected = scores.where("predicted = 0 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(staged(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(beside_texts(staged(rejected, "rejected")), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Give every document that the mix takes the number of ``copies`` it enters with."""
     chosen = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(staged(chosen, "mix"), "doc_id").select(*docs.columns, "copies")
+    return docs.join(beside_texts(staged(chosen, "mix")), "doc_id").select(*docs.columns, "copies")
 
 
 STAGES = [

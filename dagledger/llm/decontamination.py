@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dagledger.llm.joins import beside_texts
 from dagledger.llm.textarrays import IS_PUNCTUATION, Pieces, Texts, mix, slices
+from dagledger.session import staged
 
 #: Masks of weight 6 over up to 12 words; two changed words in twelve leave one of them whole in nearly all places.
 MASKS = ("111111", "1101100101", "110010100011", "101001000111")
@@ -167,4 +169,4 @@ def benchmark_overlaps(
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leave out the documents that overlap a benchmark item; all other rows stay as they are."""
     leaks = benchmark_overlaps(docs, benchmark).where("doc_id is not null").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(beside_texts(staged(leaks, "leaks")), "doc_id", "left_anti").select(docs.columns)

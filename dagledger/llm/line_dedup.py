@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dagledger.llm.joins import beside_texts
 from dagledger.session import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -52,7 +53,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         .select(F.struct("doc_id", "text_hash").alias("dropped_from"), "dropped_lines")
     )
     joined = docs.join(
-        staged(dropped, "dropped-lines"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")) == F.col("dropped_from"), "left"
+        beside_texts(staged(dropped, "dropped-lines")), F.struct("doc_id", F.xxhash64("text").alias("text_hash")) == F.col("dropped_from"), "left"
     )
     all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped_lines"))

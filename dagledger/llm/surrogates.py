@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dagledger.llm.joins import beside_texts
 from dagledger.session import staged
 
 _NAME = r"\p{Lu}\p{Ll}+(?:[\x20-]\p{Lu}\p{Ll}+)?"
@@ -173,7 +174,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list("new")).alias("new"))
         .select("text_key", F.col("new.written").alias("new"))
     )
-    joined = docs.join(staged(replaced, "replacements"), identified == F.col("text_key"), "left")
+    joined = docs.join(beside_texts(staged(replaced, "replacements")), identified == F.col("text_key"), "left")
     pieces = F.zip_with(F.split("text", ANY, -1), "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return joined.withColumns(
         {
