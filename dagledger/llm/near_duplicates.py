@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagledger.llm.components import connected_components
+from dagledger.llm.joins import beside_texts
 from dagledger.llm.textarrays import IS_SPACE, lists, mix, shingle_sets, slices
 from dagledger.session import staged
 
@@ -200,7 +201,8 @@ def near_duplicate_groups(
     )
     sizes = members.where("doc_id = same_as").select("doc_id", "n_shingles").distinct()
     families = staged(_candidate_families(members).join(sizes, "doc_id"), "families")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(_comparisons(families), "doc_id")
+    comparisons = beside_texts(staged(_comparisons(families), "comparisons"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(comparisons, "doc_id")
     sets = texts.mapInArrow(
         _shingles(shingle_words),
         "doc_id long, family long, meets array<struct<task long, one int, two int>>, shingles array<long>",
@@ -225,6 +227,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     groups = near_duplicate_groups(docs, shingle_words, percent).where("doc_id is not null")
     by_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
     decided = staged(by_id.where("n > 1 or doc_id <> component_id"), "duplicates")
-    single = docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = decided.where("doc_id = component_id").select("doc_id")
+    single = docs.join(beside_texts(decided), "doc_id", "left_anti").select(docs.columns)
+    repeated = beside_texts(staged(decided.where("doc_id = component_id").select("doc_id"), "repeated"))
     return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
