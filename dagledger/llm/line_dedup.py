@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dagledger.llm.joins import beside_texts
+from dagledger.llm.joins import beside_texts, with_values
 from dagledger.session import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -52,13 +52,18 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         .agg(F.collect_set("line").alias("dropped_lines"))
         .select(F.struct("doc_id", "text_hash").alias("dropped_from"), "dropped_lines")
     )
+    losses = beside_texts(staged(dropped, "dropped-lines"))
+    text, positions = docs["text"], losses["dropped_lines"]
     joined = docs.join(
-        beside_texts(staged(dropped, "dropped-lines")), F.struct("doc_id", F.xxhash64("text").alias("text_hash")) == F.col("dropped_from"), "left"
+        losses, F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(text).alias("text_hash")) == losses["dropped_from"], "left"
     )
-    all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped_lines"))
-    text = F.when(F.col("dropped_lines").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
-    )
-    counts = {"n_lines": F.size(all_lines).cast("long"), "n_dropped": F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long")}
-    return joined.withColumns(counts | {"text": text}).drop("dropped_from", "dropped_lines")
+    all_lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), positions)
+    values = {
+        "text": F.when(positions.isNull(), F.coalesce(text, F.lit(""))).otherwise(
+            F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
+        ),
+        "n_lines": F.size(all_lines).cast("long"),
+        "n_dropped": F.coalesce(F.size(positions), F.lit(0)).cast("long"),
+    }
+    return with_values(joined, docs, values)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dagledger.llm.joins import beside_texts
+from dagledger.llm.joins import beside_texts, with_values
 from dagledger.session import staged
 
 _NAME = r"\p{Lu}\p{Ll}+(?:[\x20-]\p{Lu}\p{Ll}+)?"
@@ -174,11 +174,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list("new")).alias("new"))
         .select("text_key", F.col("new.written").alias("new"))
     )
-    joined = docs.join(beside_texts(staged(replaced, "replacements")), identified == F.col("text_key"), "left")
-    pieces = F.zip_with(F.split("text", ANY, -1), "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    return joined.withColumns(
-        {
-            "n_replaced": F.coalesce(F.size("new"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")),
-        }
-    ).drop("text_key", "new")
+    replacements = beside_texts(staged(replaced, "replacements"))
+    text, new = docs["text"], replacements["new"]
+    joined = docs.join(replacements, identified == replacements["text_key"], "left")
+    pieces = F.zip_with(F.split(text, ANY, -1), new, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
+    values = {
+        "text": F.when(new.isNull(), text).otherwise(F.array_join(pieces, "")),
+        "n_replaced": F.coalesce(F.size(new), F.lit(0)).cast("long"),
+    }
+    return with_values(joined, docs, values)
