@@ -25,8 +25,8 @@ from dagledger.session import staged
 BANDS = 24
 BAND_ROWS = 6
 #: Shingles that one comparison task holds for each of its two sides (8 bytes each).
-TASK_SHINGLES = 1_500_000
-_ELEMENTS = 200_000
+TASK_SHINGLES = 750_000
+_ELEMENTS = 100_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

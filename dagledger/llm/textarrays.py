@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _random = np.random.default_rng(20240229)
@@ -137,16 +137,22 @@ def slices(batches: Iterator[pa.RecordBatch], lower: bool = False) -> Iterator[t
     Null texts count as empty. ``lower`` lower-cases the letters of all scripts.
     """
     for batch in batches:
-        column = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
-        column = pc.utf8_lower(column) if lower else column
+        column = batch.column("text").cast(pa.large_string())
         offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-        data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
         at = 0
         while at < len(column):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
-            own = offsets[at : to + 1]
-            yield batch.slice(at, to - at), Texts(data[own[0] : own[-1]], own - own[0])
+            yield batch.slice(at, to - at), _texts(column.slice(at, to - at), lower)
             at = to
+        pa.default_memory_pool().release_unused()
+
+
+def _texts(column: pa.Array, lower: bool) -> Texts:
+    column = pc.fill_null(column, "")
+    column = pc.utf8_lower(column) if lower else column
+    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
+    return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
