@@ -17,9 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TEXT_HEADER = r"\[[^\]\n]*\] \{\{?[^\n{}]*:\d+\}\}? \S+ - "
-_JSON_HEADER = r"\{\"[^\n]*\"levelname\"[^\n]*\}[ \t\r]*(?=\n|$)"
+JSON_FIELDS = ("asctime", "filename", "lineno", "levelname", "message")
+_JSON_HEADER = r"\{" + "".join(rf"(?=[^\n]*\"{field}\"\s*:)" for field in JSON_FIELDS) + r"[^\n]*\}[ \t\r]*(?=\n|\z)"
 RECORD_START = f"(?:{_TEXT_HEADER}|{_JSON_HEADER})"
-HEADER = r"^\[([^\]\n]*)\] \{\{?([^\n{}]*):(\d+)\}\}? (\S+) - (.*)$"
+HEADER = r"(?s)^\[([^\]\n]*)\] \{\{?([^\n{}]*):(\d+)\}\}? (\S+) - (.*)\z"
 JSON_RECORD = "asctime string, filename string, lineno string, levelname string, message string"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
@@ -90,7 +91,7 @@ def path_fields(path: Column) -> Column:
 def error_signature(message: Column) -> Column:
     """The message's last line, trimmed, with each run of digits replaced by '#'."""
     last = F.element_at(F.split(message, "\n"), -1)
-    return F.regexp_replace(F.trim(last), r"[0-9]+", "#")
+    return F.regexp_replace(F.btrim(last, F.lit(" \t\r\x0b\x0c")), r"[0-9]+", "#")
 
 
 def mask_secrets(text: Column) -> Column:

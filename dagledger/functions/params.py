@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dagledger.functions.jsontext import only_value, with_end_mark
+
 CONF_AS_TEXT = "map<string,string>"
 
 
@@ -17,10 +19,11 @@ def conf_entries(conf: Column) -> Column:
 
     NULL unless the text is a JSON object. String values are taken as is;
     other JSON values as their compact JSON text; JSON null stays NULL. A key
-    given twice appears twice, so later entries can win.
+    given twice appears twice, so later entries can win; the session must allow
+    that (:func:`dagledger.functions.payloads.allow_last_key_wins`).
     """
     parsed = F.from_json(conf, CONF_AS_TEXT, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    is_object = F.ltrim(conf).startswith("{") & F.rtrim(conf).endswith("}")
+    is_object = F.schema_of_variant(only_value(with_end_mark(conf))).startswith("OBJECT")
     return F.when(is_object, F.map_entries(parsed))
 
 

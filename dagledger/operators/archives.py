@@ -12,6 +12,7 @@ import hashlib
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -57,7 +58,7 @@ def _member_rows(archive_path: str, content: bytes) -> list[tuple]:
                         break
                     size += len(block)
                     h.update(block)
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError):
+        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError, zlib.error):
             rows.append((archive_path, info.filename, position, "corrupt", None, None))
             continue
         rows.append((archive_path, info.filename, position, "ok", size, h.hexdigest()))
@@ -92,7 +93,9 @@ def _packer(out_dir: str):
         buf = io.BytesIO()
         with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as zf:
             for name, content in ordered:
-                zf.writestr(name, bytes(content))
+                # A fixed time makes the same files give the same archive.
+                member = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
+                zf.writestr(member, bytes(content), compress_type=zipfile.ZIP_DEFLATED)
         data = buf.getvalue()
         fs, base = pafs.FileSystem.from_uri(out_dir)
         fs.create_dir(base, recursive=True)

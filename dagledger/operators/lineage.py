@@ -9,6 +9,8 @@ is the graph's depth (or diameter), not its size.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def transitive_closure(edges: DataFrame, work_dir: str | None = None) -> DataFra
     return pairs.select("ancestor", "descendant", F.col("distance").cast("int"))
 
 
-def connected_components(edges: DataFrame, work_dir: str | None = None, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Label every node with the smallest node id of its undirected component, and the component's size.
 
     Minimum-label propagation with pointer jumping: each round a node takes the
@@ -78,7 +80,7 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, max_roun
     )
     nodes = e.select(F.col("src_id").alias("node")).union(e.select(F.col("dst_id").alias("node"))).distinct()
     labels = _stage(nodes.select("node", F.col("node").alias("label")), f"{root}/labels-0")
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         from_neighbours = undirected.join(labels, undirected.a == labels.node).select(
             F.col("b").alias("node"), "label"
         )
@@ -133,7 +135,7 @@ def task_dependencies(edges: DataFrame) -> DataFrame:
 
 
 def critical_paths(
-    current: DataFrame, edges: DataFrame, work_dir: str | None = None, max_rounds: int = 1000
+    current: DataFrame, edges: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
     """Longest chain of dependent task spans in each run.
 
@@ -159,8 +161,8 @@ def critical_paths(
         spans.select("dag_id", "run_id", "task_id", F.col("span").alias("total"), F.array("task_id").alias("path")),
         f"{root}/best-0",
     )
-    w = Window.partitionBy("dag_id", "run_id", "task_id").orderBy(F.col("total").desc(), F.size("path"))
-    for r in range(1, max_rounds + 1):
+    w = Window.partitionBy("dag_id", "run_id", "task_id").orderBy(F.col("total").desc(), F.size("path"), F.col("path"))
+    for r in itertools.count(1):
         grown = (
             best.join(deps, (best.dag_id == deps.dag_id) & (best.task_id == deps.up_task))
             .select(best.dag_id, "run_id", F.col("down_task").alias("task_id"), "total", "path")

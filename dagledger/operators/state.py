@@ -37,7 +37,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
     versions = sorted(n for n in names if n.startswith("v="))
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dagledger.functions import params as P
+from dagledger.functions.payloads import allow_last_key_wins
 from dagledger.operators import attempts as A
 from dagledger.operators import heartbeats as H
 from dagledger.operators import metrics as M
@@ -163,6 +164,7 @@ def run_id_pattern_check(spark: SparkSession, root: str) -> DataFrame:
 
 def run_params_overlay(spark: SparkSession, root: str) -> DataFrame:
     """Effective parameters: the pipeline's default params, then the run's JSON conf."""
+    allow_last_key_wins(spark)
     dags = load(spark, root, "dags", ["dag_id", "params"])
     joined = runs(spark, root, ["dag_id", "conf"]).join(dags, "dag_id")
     merged = P.overlay(F.col("params"), P.conf_entries(F.col("conf")))
@@ -174,6 +176,7 @@ CONF_FIELDS = ["batch_size", "region", "env", "dry_run"]
 
 def conf_fields_project(spark: SparkSession, root: str) -> DataFrame:
     """Named fields of each run's JSON configuration as text columns."""
+    allow_last_key_wins(spark)
     entries = P.conf_entries(F.col("conf"))
     return runs(spark, root, ["conf"]).select(
         "run_key", *[P.last_value(entries, k).alias(k) for k in CONF_FIELDS]

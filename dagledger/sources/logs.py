@@ -36,7 +36,7 @@ def log_scan(spark: SparkSession, root: str, with_text: bool = False) -> DataFra
     rel = _relative(F.col("path"), root)
     cols = [rel.alias("path"), F.col("length").alias("n_bytes")]
     if with_text:
-        cols.append(F.decode(F.col("content"), "UTF-8").alias("text"))
+        cols.append(F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
     scanned = files.select(*cols).withColumn("_f", path_fields(F.col("path")))
     return scanned.select(
         "path", "_f.dag_id", "_f.run_id", "_f.task_id", "_f.map_index", "_f.attempt", "n_bytes",

@@ -7,7 +7,7 @@ import json
 import re
 
 D = decimal.Decimal
-PLAIN = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+PLAIN = re.compile(r"^-?[0-9]+(\.[0-9]+)?\Z")
 
 
 def _reject_constant(_name):
