@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dagledger.functions import params as P
 from dagledger.functions.payloads import allow_last_key_wins
 from dagledger.operators import attempts as A
+from dagledger.operators import failures as FA
 from dagledger.operators import heartbeats as H
 from dagledger.operators import metrics as M
 from dagledger.operators import models as ML
@@ -69,6 +70,12 @@ def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return A.failure_streaks(current(spark, root, ["state", "start_date"]))
 
 
+def failed_run_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Post-mortem of every failed run."""
+    attempts = load(spark, root, "task_attempts", [*A.ATTEMPT_KEY, "recorded_at", "ti_event_id", "state", "end_date", "hostname"])
+    return FA.failed_run_causes(runs(spark, root, ["dag_id", "run_id", "state"]), attempts, load(spark, root, "task_logs", ["log_id", "path", "text"]))
+
+
 def concurrency_profile(spark: SparkSession, root: str) -> DataFrame:
     return A.concurrency_profile(current(spark, root, ["pool", "start_date", "end_date"]))
 
