@@ -23,7 +23,7 @@ TITLES = (
     ("Señor", "male", "latin"), ("Señora", "female", "latin"),
     ("Monsieur", "male", "latin"), ("Madame", "female", "latin"),
     ("господин", "male", "cyrillic"), ("госпожа", "female", "cyrillic"),
-)
+)
 GIVEN = {
     ("male", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leon Martin Oscar Paul Robin Simon Victor".split(),
     ("female", "latin"): "Anna Clara Diana Elena Emma Eva Greta Ines Julia Laura Lena Maria Nora Olivia Sara Vera".split(),
