@@ -34,7 +34,7 @@ def failed_run_causes(runs: DataFrame, attempts: DataFrame, logs: DataFrame) ->
     path = F.concat(
         F.lit("dag_id="), "dag_id", F.lit("/run_id="), "run_id", F.lit("/task_id="), "first.task_id", level,
         F.lit("/attempt="), "first.try_number", F.lit(".log"),
-    )
+    )
     causes = causes.withColumn("path", F.when(F.col("n_failed") > 0, path))
     line = F.regexp_extract("text", r"([^\n]*\S[^\n]*)\s*\z", 1)
     ends = (
@@ -49,4 +49,4 @@ def failed_run_causes(runs: DataFrame, attempts: DataFrame, logs: DataFrame) ->
         "run_key", *RUN, *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_failed", "n_blocked")),
         first["task_id"].alias("task_id"), first["map_index"].alias("map_index"), first["try_number"].alias("try_number"),
         normalise_host(first["hostname"]).alias("hostname"), first["end_date"].alias("failed_at"), "last_log_line",
-    )
+    )

@@ -46,6 +46,6 @@ def test_manifest_drift(spark):
         (1, None, "constraints", day[0], "a==1"), (2, None, "constraints", day[1], "A_b==2.0\nc==1\nc==3\nd>=1"),
         (3, "prod", "freeze", day[0], "a-b==9"), (4, "prod", "freeze", day[2], "a.b==2.1\nc==3\nd==4\ne==1"),
         (5, "test", "freeze", day[3], "C==1"), (6, "test", "constraints", day[3], "c==1"),
-    ]
+    ]
     frame = spark.createDataFrame(rows, "manifest_id long, env_name string, kind string, uploaded_at timestamp, text string")
     assert sorted(map(tuple, manifest_drift(frame).collect())) == [("a-b", "prod", "2.0", "2.1"), ("c", "test", "3", "1")]
