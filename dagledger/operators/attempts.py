@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagledger.operators.quantiles import exact_quantiles
+from dagledger.session import staged
 
 ATTEMPT_KEY = ["dag_id", "run_id", "task_id", "map_index", "try_number"]
 INSTANCE_KEY = ["dag_id", "run_id", "task_id", "map_index"]
@@ -231,49 +232,84 @@ def mapped_fanout(current: DataFrame) -> DataFrame:
     )
 
 
-def concurrency_levels(current: DataFrame, bucket: str = "minute") -> DataFrame:
-    """The running count of occupied [start, end) intervals, per pool and overall, at every instant.
-
-    Returns scope (the pool; '' for the overall row), overall, t, next_t and
-    level, the count holding during [t, next_t). Each interval becomes a +1
-    event at its start and a -1 event at its end, netted per instant (so an end
-    and a start at the same instant do not overlap). The overall row carries an
-    empty scope key and the ``overall`` flag, so every join key is non-NULL.
-    The running level is computed per time bucket with a carried offset from
-    earlier buckets, so a busy pool is spread over many tasks instead of one
-    window partition holding its whole history.
+def running_levels(spans: DataFrame, keys: list[str], bucket: str = "minute") -> DataFrame:
+    """How many [start_date, end_date) spans of each key run at every instant.
+
+    Returns the keys, t, next_t and level, the count holding during [t, next_t).
+    Each span becomes a +1 event at its start and a -1 event at its end, netted
+    per instant (so an end and a start at the same instant do not overlap). The
+    running level is computed per time bucket with a carried offset from earlier
+    buckets, so a busy key is spread over many tasks instead of one window
+    partition holding its whole history. Keys must not be null; null, empty and
+    negative spans are ignored.
     """
-    spans = current.where(
-        F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") > F.col("start_date"))
-    ).select("pool", "start_date", "end_date")
-    events = spans.select(
-        "pool",
+    events = spans.where("end_date > start_date").select(
+        *keys,
         F.explode(F.array(
             F.struct(F.col("start_date").alias("t"), F.lit(1).alias("d")),
             F.struct(F.col("end_date").alias("t"), F.lit(-1).alias("d")),
         )).alias("e"),
-    ).select("pool", "e.t", "e.d")
-    scoped = events.select(F.col("pool").alias("scope"), F.lit(False).alias("overall"), "t", "d").unionByName(
-        events.select(F.lit("").alias("scope"), F.lit(True).alias("overall"), "t", "d")
-    )
-    net = scoped.groupBy("scope", "overall", "t").agg(F.sum("d").alias("d")).withColumn(
-        "b", F.date_trunc(bucket, "t")
     )
-    per_bucket = net.groupBy("scope", "overall", "b").agg(
-        F.sum("d").alias("bd"), F.min("t").alias("b_first")
-    )
-    wb = Window.partitionBy("scope", "overall").orderBy("b")
+    net = events.groupBy(*keys, "e.t").agg(F.sum("e.d").alias("d")).withColumn("b", F.date_trunc(bucket, "t"))
+    net = staged(net, "running-changes")
+    per_bucket = net.groupBy(*keys, "b").agg(F.sum("d").alias("bd"), F.min("t").alias("b_first"))
+    wb = Window.partitionBy(*keys).orderBy("b")
     offsets = per_bucket.select(
-        "scope", "overall", "b",
+        *keys, "b",
         F.coalesce(F.sum("bd").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
         F.lead("b_first").over(wb).alias("next_b_first"),
     )
-    wt = Window.partitionBy("scope", "overall", "b").orderBy("t")
+    wt = Window.partitionBy(*keys, "b").orderBy("t")
     return (
-        net.join(offsets, ["scope", "overall", "b"])
+        net.join(offsets, [*keys, "b"])
         .withColumn("level", F.col("offset") + F.sum("d").over(wt.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_t", F.coalesce(F.lead("t").over(wt), F.col("next_b_first")))
-        .select("scope", "overall", "t", "next_t", "level")
+        .select(*keys, "t", "next_t", "level")
+    )
+
+
+def concurrency_levels(current: DataFrame, bucket: str = "minute") -> DataFrame:
+    """The running count of attempts per pool and overall, at every instant.
+
+    Returns scope (the pool; '' for the overall row), overall, t, next_t and level. The
+    overall row carries an empty scope and the ``overall`` flag, so every key is non-NULL.
+    """
+    scopes = F.array(
+        F.struct(F.col("pool").alias("scope"), F.lit(False).alias("overall")), F.struct(F.lit("").alias("scope"), F.lit(True).alias("overall"))
+    )
+    spans = current.select(F.explode(scopes).alias("s"), "start_date", "end_date").select("s.*", "start_date", "end_date")
+    return running_levels(spans, ["scope", "overall"], bucket)
+
+
+def limit_usage(dags: DataFrame, runs: DataFrame, current: DataFrame, as_of: str, run_limit: int = 16, task_limit: int = 150) -> DataFrame:
+    """Per pipeline, the most runs and attempts active at once, and the seconds spent at or above their limits.
+
+    Runs and attempts are active from start to end, cut off at ``as_of``; without an end,
+    until ``as_of`` if they are running and never otherwise. The limit of runs is the
+    pipeline's ``max_active_runs``, or ``run_limit`` where it has none.
+    """
+    now = F.to_timestamp(F.lit(as_of))
+    end = F.when(F.col("end_date").isNotNull(), F.least("end_date", now)).when(F.col("state") == "running", now)
+
+    def spans(df: DataFrame, is_run: bool) -> DataFrame:
+        return df.select("dag_id", F.lit(is_run).alias("is_run"), "start_date", end.alias("end_date"))
+
+    levels = running_levels(spans(runs, True).union(spans(current, False)), ["dag_id", "is_run"])
+    limits = dags.select("dag_id", "max_active_runs")
+    most = F.coalesce("max_active_runs", F.lit(run_limit)).cast("int")
+    is_run, us = F.col("is_run"), F.unix_micros("next_t") - F.unix_micros("t")
+
+    def peak(of: Column) -> Column:
+        return F.coalesce(F.max(F.when(of, F.col("level"))), F.lit(0)).cast("bigint")
+
+    def seconds(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, us)), F.lit(0)) / F.lit(1_000_000.0)
+
+    return levels.join(limits, "dag_id", "left").withColumn("run_limit", most).groupBy("dag_id", "run_limit").agg(
+        peak(is_run).alias("peak_runs"),
+        seconds(is_run & (F.col("level") >= F.greatest("run_limit", F.lit(1)))).alias("run_limit_s"),
+        peak(~is_run).alias("peak_tasks"),
+        seconds(~is_run & (F.col("level") >= task_limit)).alias("task_limit_s"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Lineage graphs: reachability, connected components, failure impact, critical paths.
+"""Lineage graphs: reachability, connected components, failure impact, freshness.
 
 Graph work is iterative: each round is a distributed equi-join of a frontier
 with the edge table, and each round's result is written to the shared folder
@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagledger.operators.attempts import seconds_between
-from dagledger.session import fresh_dir
+from dagledger.session import fresh_dir, staged
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -29,20 +28,22 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def transitive_closure(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, work_dir: str | None = None, ancestors: DataFrame | None = None) -> DataFrame:
     """Every (ancestor, descendant) pair joined by a directed path, with the fewest edges.
 
     Breadth-first and semi-naive: round d joins only the pairs first found in
     round d - 1 with the edges and keeps pairs not seen before, so each pair is
     found once, at its shortest distance, and cycles end the search instead of
     prolonging it. A node on a cycle is its own descendant at the cycle's length.
+    With ``ancestors`` (one column, ``src_id``) the search starts from these nodes only.
     """
     spark: SparkSession = edges.sparkSession
     root = work_dir or fresh_dir(spark, "closure")
     e = distinct_edges(edges)
     e = _stage(e, f"{root}/edges")
+    first = e if ancestors is None else e.join(ancestors, "src_id", "left_semi")
     level = _stage(
-        e.select(F.col("src_id").alias("ancestor"), F.col("dst_id").alias("descendant"), F.lit(1).alias("distance")),
+        first.select(F.col("src_id").alias("ancestor"), F.col("dst_id").alias("descendant"), F.lit(1).alias("distance")),
         f"{root}/pairs/distance=1",
     )
     d = 1
@@ -119,74 +120,42 @@ def task_impact(edges: DataFrame, closure: DataFrame) -> DataFrame:
     return n_out.join(n_aff, ["dag_id", "task_id"])
 
 
-def task_dependencies(edges: DataFrame) -> DataFrame:
-    """Task-level edges inside a pipeline: upstream writes a dataset that downstream reads.
-
-    Returns dag_id, up_task, down_task (self-dependencies dropped).
-    """
-    writes = edges.select("dag_id", F.col("task_id").alias("up_task"), F.col("dst_id").alias("node"))
-    reads = edges.select("dag_id", F.col("task_id").alias("down_task"), F.col("src_id").alias("node"))
-    return (
-        writes.join(reads, ["dag_id", "node"])
-        .where(F.col("up_task") != F.col("down_task"))
-        .select("dag_id", "up_task", "down_task")
-        .distinct()
-    )
-
+def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The nodes of ``seeds`` (one column, ``node``) and all that directed paths from them reach, each once."""
+    e = staged(distinct_edges(edges), "edges")
+    root = fresh_dir(edges.sparkSession, "reached")
+    frontier = _stage(seeds.select("node").distinct(), f"{root}/round=0")
+    for r in itertools.count(1):
+        known = edges.sparkSession.read.schema(frontier.schema).parquet(*(f"{root}/round={i}" for i in range(r)))
+        if frontier.isEmpty():
+            return known
+        step = frontier.join(e, frontier.node == e.src_id).select(F.col("dst_id").alias("node")).distinct()
+        frontier = _stage(step.join(known, "node", "left_anti"), f"{root}/round={r}")
 
-def critical_paths(
-    current: DataFrame, edges: DataFrame, work_dir: str | None = None
-) -> DataFrame:
-    """Longest chain of dependent task spans in each run.
 
-    A task's span in a run is from its first attempt's start to its last
-    attempt's end. Chains follow :func:`task_dependencies`; a chain never
-    revisits a task, so a cyclic declaration cannot loop. Each round extends
-    the best chain ending at every (run, task) by one dependency, keeping the
-    longest, until no chain grows.
+def dataset_freshness(edges: DataFrame, current: DataFrame) -> DataFrame:
+    """When each dataset was last refreshed, and whether it or anything it is built from is behind its sources.
 
-    Returns dag_id, run_id, critical_path_s, n_tasks, path (task ids in order),
-    run_span_s (first start to last end of the whole run).
+    An edge says that its task builds ``dst_id`` from ``src_id``; every success of the
+    task refreshes ``dst_id``. ``n_newer_sources`` counts the datasets it is directly built
+    from that were refreshed later, or at all if it never was. A dataset is ``stale`` if
+    it has newer sources or is built, through any number of steps, from one that has.
     """
-    spark: SparkSession = current.sparkSession
-    root = work_dir or fresh_dir(spark, "critical_path")
-    spans = current.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).groupBy(
-        "dag_id", "run_id", "task_id"
-    ).agg(F.min("start_date").alias("s"), F.max("end_date").alias("e")).select(
-        "dag_id", "run_id", "task_id", F.greatest(seconds_between(F.col("s"), F.col("e")), F.lit(0.0)).alias("span")
+    builds = edges.select("dag_id", "task_id", "dst_id").distinct()
+    ends = current.where("state = 'success'").groupBy("dag_id", "task_id").agg(F.max("end_date").alias("end_date"))
+    refreshed = builds.join(ends, ["dag_id", "task_id"]).groupBy("dst_id").agg(F.max("end_date").alias("refreshed_at"))
+    nodes = edges.select(F.explode(F.array("src_id", "dst_id")).alias("dataset_id")).distinct()
+    datasets = staged(nodes.join(refreshed, nodes.dataset_id == refreshed.dst_id, "left").select("dataset_id", "refreshed_at"), "datasets")
+    source = datasets.select(F.col("dataset_id").alias("src_id"), F.col("refreshed_at").alias("source_at"))
+    own = datasets.select(F.col("dataset_id").alias("dst_id"), "refreshed_at")
+    newer = (
+        distinct_edges(edges).where("src_id <> dst_id").join(source.where("source_at is not null"), "src_id").join(own, "dst_id")
+        .where("refreshed_at is null or source_at > refreshed_at")
+        .groupBy(F.col("dst_id").alias("dataset_id")).agg(F.count("*").alias("n_newer_sources"))
     )
-    spans = _stage(spans, f"{root}/spans")
-    deps = _stage(task_dependencies(edges), f"{root}/deps")
-    best = _stage(
-        spans.select("dag_id", "run_id", "task_id", F.col("span").alias("total"), F.array("task_id").alias("path")),
-        f"{root}/best-0",
-    )
-    w = Window.partitionBy("dag_id", "run_id", "task_id").orderBy(F.col("total").desc(), F.size("path"), F.col("path"))
-    for r in itertools.count(1):
-        grown = (
-            best.join(deps, (best.dag_id == deps.dag_id) & (best.task_id == deps.up_task))
-            .select(best.dag_id, "run_id", F.col("down_task").alias("task_id"), "total", "path")
-            .where(~F.array_contains("path", F.col("task_id")))
-            .join(spans, ["dag_id", "run_id", "task_id"])
-            .select(
-                "dag_id", "run_id", "task_id", (F.col("total") + F.col("span")).alias("total"),
-                F.concat("path", F.array("task_id")).alias("path"),
-            )
-        )
-        merged = best.unionByName(grown).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        new_best = _stage(merged, f"{root}/best-{r}")
-        improved = new_best.alias("n").join(best.alias("o"), ["dag_id", "run_id", "task_id"]).where(
-            F.col("n.total") > F.col("o.total")
-        )
-        best = new_best
-        if improved.isEmpty():
-            break
-    w_run = Window.partitionBy("dag_id", "run_id").orderBy(F.col("total").desc(), F.size("path"), F.col("task_id"))
-    top = best.withColumn("_rn", F.row_number().over(w_run)).where("_rn = 1")
-    run_span = current.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).groupBy(
-        "dag_id", "run_id"
-    ).agg(seconds_between(F.min("start_date"), F.max("end_date")).alias("run_span_s"))
-    return top.join(run_span, ["dag_id", "run_id"]).select(
-        "dag_id", "run_id", F.col("total").alias("critical_path_s"),
-        F.size("path").cast("bigint").alias("n_tasks"), "path", "run_span_s",
+    newer = staged(newer, "newer-sources")
+    stale = reachable(edges, newer.select(F.col("dataset_id").alias("node"))).select(F.col("node").alias("dataset_id"), F.lit(True).alias("stale"))
+    return datasets.join(newer, "dataset_id", "left").join(stale, "dataset_id", "left").select(
+        "dataset_id", "refreshed_at", F.coalesce("n_newer_sources", F.lit(0)).cast("bigint").alias("n_newer_sources"),
+        F.coalesce("stale", F.lit(False)).alias("stale"),
     )

@@ -85,6 +85,13 @@ def pool_slot_saturation(spark: SparkSession, root: str) -> DataFrame:
     return A.slot_saturation(current(spark, root, ["pool", "start_date", "end_date"]))
 
 
+def dag_limit_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How close each pipeline comes to its limits of active runs and running tasks."""
+    columns = ["state", "start_date", "end_date"]
+    dags = load(spark, root, "dags", ["dag_id", "max_active_runs"])
+    return A.limit_usage(dags, runs(spark, root, ["dag_id", *columns]), current(spark, root, columns), AS_OF)
+
+
 def flaky_tasks(spark: SparkSession, root: str) -> DataFrame:
     return A.flaky_tasks(current(spark, root, ["state"]))
 

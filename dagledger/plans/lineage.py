@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from dagledger.operators import attempts as A
 from dagledger.operators import lineage as L
-from dagledger.plans.history import current
+from dagledger.operators import taskgraphs as T
+from dagledger.plans.history import current, runs
+from dagledger.session import staged
 from dagledger.sources.tables import load
 
 EDGE_COLUMNS = ["src_id", "dst_id", "dag_id", "task_id"]
@@ -28,15 +30,31 @@ def lineage_components(spark: SparkSession, root: str) -> DataFrame:
 def downstream_impact(spark: SparkSession, root: str) -> DataFrame:
     """For each failed task instance: datasets it writes and every dataset downstream of them."""
     edges = _edges(spark, root)
-    closure = L.transitive_closure(edges)
-    impact = L.task_impact(edges.select("src_id", "dst_id", "dag_id", "task_id").distinct(), closure)
     outcomes = A.instance_outcomes(current(spark, root, ["state"]))
-    failed = outcomes.where(F.col("final_state") == "failed").select(*A.INSTANCE_KEY)
+    failed = staged(outcomes.where(F.col("final_state") == "failed").select(*A.INSTANCE_KEY), "failed-instances")
+    writes = edges.distinct().join(failed, ["dag_id", "task_id"], "left_semi")
+    closure = L.transitive_closure(edges, ancestors=writes.select(F.col("dst_id").alias("src_id")))
+    impact = L.task_impact(writes, closure)
     return failed.join(impact, ["dag_id", "task_id"]).select(
         *A.INSTANCE_KEY, F.col("n_outputs").cast("bigint"), F.col("n_affected").cast("bigint")
     )
 
 
+def dataset_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Which datasets are older than what they are built from, and everything built from them."""
+    return L.dataset_freshness(_edges(spark, root), current(spark, root, ["state", "end_date"]))
+
+
+def _dependencies(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "task_dependencies", ["dag_id", "upstream_task_id", "downstream_task_id"])
+
+
 def dag_critical_path(spark: SparkSession, root: str) -> DataFrame:
-    """Longest chain of dependent task spans in each run, next to the run's own span."""
-    return L.critical_paths(current(spark, root, ["start_date", "end_date"]), _edges(spark, root))
+    """The longest chain of dependent tasks in each run, which bounds how fast the run can be."""
+    return T.critical_paths(current(spark, root, ["start_date", "end_date"]), _dependencies(spark, root))
+
+
+def failed_run_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to run again in every failed run, in the order in which tasks can start."""
+    attempts = load(spark, root, "task_attempts", [*A.ATTEMPT_KEY, "recorded_at", "ti_event_id", "state"])
+    return T.rerun_plan(runs(spark, root, ["dag_id", "run_id", "state"]), attempts, _dependencies(spark, root))

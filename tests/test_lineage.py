@@ -1,9 +1,7 @@
-"""Lineage graphs: reachability with shortest distances, components, impact, critical paths."""
+"""Lineage graphs: reachability with shortest distances, components, impact."""
 
 from __future__ import annotations
 
-import datetime
-
 import pandas as pd
 import pytest
 
@@ -42,24 +40,6 @@ def test_tables(spark, data_dir, scale, tmp_path):
     assert comp == components(pairs)
 
 
-def test_critical_path_follows_dependencies(spark, tmp_path):
-    t0 = datetime.datetime(2025, 9, 1)
-    # Made-up run: a writes d1, b reads d1 and writes d2, c reads d1; b is longer than c.
-    edges = spark.createDataFrame(
-        [(0, 1, "p", "a"), (1, 2, "p", "b"), (1, 3, "p", "c")], "src_id long, dst_id long, dag_id string, task_id string"
-    )
-    attempts = spark.createDataFrame(
-        [
-            ("p", "r", "a", t0, t0 + datetime.timedelta(seconds=10)),
-            ("p", "r", "b", t0 + datetime.timedelta(seconds=10), t0 + datetime.timedelta(seconds=40)),
-            ("p", "r", "c", t0 + datetime.timedelta(seconds=10), t0 + datetime.timedelta(seconds=15)),
-        ],
-        "dag_id string, run_id string, task_id string, start_date timestamp, end_date timestamp",
-    )
-    row = L.critical_paths(attempts, edges, str(tmp_path)).collect()[0]
-    assert row.path == ["a", "b"] and row.critical_path_s == pytest.approx(40.0) and row.run_span_s == pytest.approx(40.0)
-
-
 def test_downstream_impact_matches_brute_force(spark, data_dir):
     from dagledger.plans.lineage import downstream_impact
 
@@ -80,19 +60,3 @@ def test_downstream_impact_matches_brute_force(spark, data_dir):
             expected[(r.dag_id, r.run_id, r.task_id, r.map_index)] = (len(outs), len(affected))
     got = {(x.dag_id, x.run_id, x.task_id, x.map_index): (x.n_outputs, x.n_affected) for x in downstream_impact(spark, root).collect()}
     assert got == expected
-
-
-def test_critical_paths_follow_dependencies_on_tables(spark, data_dir):
-    from dagledger.plans.lineage import dag_critical_path
-
-    root = f"{data_dir}/sf0.01"
-    edges = pd.read_parquet(f"{root}/lineage_edges.parquet")
-    writes = edges.groupby(["dag_id", "task_id"]).dst_id.apply(set).to_dict()
-    reads = edges.groupby(["dag_id", "task_id"]).src_id.apply(set).to_dict()
-    rows = dag_critical_path(spark, root).collect()
-    assert rows
-    for r in rows:
-        assert len(set(r.path)) == len(r.path) == r.n_tasks
-        for up, down in zip(r.path, r.path[1:]):
-            assert writes.get((r.dag_id, up), set()) & reads.get((r.dag_id, down), set())
-        assert r.critical_path_s >= 0
