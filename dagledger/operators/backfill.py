@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagledger.operators.sync import partition_folder
+from dagledger.session import staged
 from dagledger.sources.sinks import overwrite_partitions, path_exists
 
 
@@ -41,3 +42,23 @@ def interval_backfill(result: DataFrame, path: str, date_col: str, start: str, e
         "written": [str(d) for d in sorted(written)],
         "emptied": [partition_folder(spark, path, date_col, str(d)) for d in emptied],
     }
+
+
+GAP_TABLE = "n_docs bigint, total_order_value decimal(18,2), streamed_docs bigint, run_date date"
+
+
+def repair_gaps(complete: DataFrame, path: str) -> DataFrame:
+    """Replace the days of a streamed table that count fewer documents than ``complete`` or are missing.
+
+    ``complete`` holds ``run_date``, ``n_docs`` and ``total_order_value`` of every closed day; the table at
+    ``path``, partitioned by run_date, has ``streamed_docs`` as well, which a repair keeps (0 for a missing
+    day). Returns the days it wrote. A second repair finds nothing to do and writes nothing.
+    """
+    stored = complete.sparkSession.read.schema(GAP_TABLE).parquet(path).select("run_date", F.col("n_docs").alias("stored_docs"), "streamed_docs")
+    short = complete.join(stored, "run_date", "left").where("stored_docs is null or stored_docs < n_docs").select(
+        "n_docs", "total_order_value", F.coalesce("streamed_docs", F.lit(0)).cast("bigint").alias("streamed_docs"), "run_date"
+    )
+    short = staged(short, "short-days")
+    if not short.isEmpty():
+        overwrite_partitions(short, path, ["run_date"])
+    return short.select("run_date")

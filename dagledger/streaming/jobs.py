@@ -21,7 +21,7 @@ from dagledger.operators import logs as LOGS
 from dagledger.operators import metrics as M
 from dagledger.operators import state as S
 from dagledger.operators.orders import parse_docs
-from dagledger.sources.sinks import path_exists
+from dagledger.sources.sinks import overwrite_partitions, path_exists
 
 
 def _trigger(writer, available_now: bool):
@@ -44,14 +44,8 @@ def file_ingest(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
     return _append(stream, sink, checkpoint, available_now)
 
 
-def order_daily_totals(
-    docs: DataFrame, sink: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True
-) -> StreamingQuery:
-    """Daily totals of valid order documents as one-day event-time windows (event time: run_date 00:00 UTC).
-
-    Documents more than ``lateness`` behind the newest run_date seen may be
-    dropped; a backfill of those days repairs them. Each closed day is written once.
-    """
+def _closed_days(docs: DataFrame, lateness: str) -> DataFrame:
+    """Daily totals of valid order documents as one-day event-time windows (event time: run_date 00:00 UTC)."""
     parsed = parse_docs(docs.select("doc_id", "run_date", "payload")).select(
         "doc_id",
         F.to_timestamp(F.col("run_date")).alias("event_time"),
@@ -63,8 +57,34 @@ def order_daily_totals(
     daily = valid.groupBy(F.window("event_time", "1 day")).agg(
         F.count("*").alias("n_docs"), F.sum("doc_total").cast(AMOUNT_TYPE).alias("total_order_value")
     )
-    out = daily.select(F.to_date(F.col("window.start")).alias("run_date"), "n_docs", "total_order_value")
-    return _append(out, sink, checkpoint, available_now)
+    return daily.select(F.to_date(F.col("window.start")).alias("run_date"), "n_docs", "total_order_value")
+
+
+def order_daily_totals(
+    docs: DataFrame, sink: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True
+) -> StreamingQuery:
+    """Append the totals of each day once, when the watermark closes it.
+
+    Documents more than ``lateness`` behind the newest run_date seen may be
+    dropped; a backfill of those days repairs them.
+    """
+    return _append(_closed_days(docs, lateness), sink, checkpoint, available_now)
+
+
+def order_daily_table(
+    docs: DataFrame, table: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True
+) -> StreamingQuery:
+    """Write the totals of each closed day into a table partitioned by run_date, which a backfill may correct later.
+
+    ``streamed_docs`` records how many documents the stream counted. A retried
+    micro-batch replaces its own days.
+    """
+
+    def write(days: DataFrame, _: int) -> None:
+        overwrite_partitions(days.withColumn("streamed_docs", F.col("n_docs")), table, ["run_date"])
+
+    writer = _closed_days(docs, lateness).writeStream.outputMode("append").foreachBatch(write)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def activity_sessions(
