@@ -47,7 +47,7 @@ KINDS = {
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: A quick test that every text with an entity passes.
-HINT = r"@|\d\.?\d\d|\d\.\d|(?:" + "|".join(t[0] for t in TITLES) + r")[.\x20]"
+HINT = r"@|\+\d|\d\.?\d\d|\d\.\d|(?:" + "|".join(t[0] for t in TITLES) + r")[.\x20]"
 #: Hexadecimal digits of the keyed digest, two for each character drawn from it.
 _DIGEST = 128
 
