@@ -37,13 +37,14 @@ FAMILY = {
 }
 FAMILY["female", "latin"] = FAMILY["male", "latin"]
 
+_TITLED = r"(?:" + "|".join(sorted((t[0] for t in TITLES), key=len, reverse=True)) + r")\.?\x20"
 #: Patterns in the order in which they are tried at each place.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{4}[\x20-]?){3}\d{1,7}(?!\d)",
     "phone": r"(?:\+1[\x20.-]?)?(?<!\d)(?:\(\d{3}\)\x20?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)|\+\d{1,3}(?:[\x20.-]?\(?\d{1,4}\)?){2,5}(?!\d)",
-    "name": r"(?<!\p{L})(?:" + "|".join(sorted((t[0] for t in TITLES), key=len, reverse=True)) + r")\.?\x20" + _NAME,
+    "name": r"(?<!\p{L})" + _TITLED + _NAME,
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: A quick test that every text with an entity passes.
@@ -59,10 +60,43 @@ def _kind(match: Column) -> Column:
     return found
 
 
-def _identity(kind: Column, match: Column) -> Column:
-    """What stays the same however an entity is written: digits of a number, lower-cased address or name."""
-    name = F.concat_ws("|", _style(match), F.regexp_replace(F.lower(match), r"^\S+\x20", ""))
-    return F.when(kind.isin("card", "phone"), F.regexp_replace(match, r"\D", "")).when(kind == "name", name).otherwise(F.lower(match))
+def _identity(kind: Column, part: Column, style: Column) -> Column:
+    """What stays the same however an entity is written: digits of a number without the country code of
+    North America, lower-cased address, or lower-cased word of a name with the name's style."""
+    digits = F.regexp_replace(part, r"\D", "")
+    return (
+        F.when((kind == "phone") & part.startswith("+1"), F.regexp_replace(digits, r"^1(?=\d{10}$)", ""))
+        .when(kind.isin("card", "phone"), digits)
+        .when(kind == "name", F.concat_ws("|", style, F.lower(_untitled(part))))
+        .otherwise(F.lower(part))
+    )
+
+
+def _untitled(name: Column) -> Column:
+    return F.regexp_replace(name, f"^{_TITLED}", "")
+
+
+def _name_forms(matches: Column) -> Column:
+    """How the people named in a text may be called there without a title: by the full name or one word of it."""
+
+    def forms(match: Column) -> Column:
+        name = _untitled(match)
+        return F.transform(F.array_distinct(F.concat(F.array(name), F.split(name, " "))), lambda f: F.struct(f.alias("form"), _style(match).alias("style")))
+
+    return F.flatten(F.transform(F.filter(matches, lambda m: m.rlike(f"^{_TITLED}")), forms))
+
+
+def _untitled_pattern(forms: Column) -> Column:
+    """A further branch for ``ANY`` that finds these forms, also in capitals, the longer ones first."""
+    names = F.transform(forms, lambda f: f["form"])
+    names = F.sort_array(F.array_union(names, F.transform(names, F.upper)), asc=False)
+    return F.when(F.size(forms) > 0, F.concat(F.lit(r"|(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise("")
+
+
+def _parts(match: Column) -> Column:
+    """The words of a name, the first with its title."""
+    title = F.regexp_extract(match, f"^{_TITLED}", 0)
+    return F.transform(F.split(_untitled(match), " "), lambda word, i: F.when(i == 0, F.concat(title, word)).otherwise(word))
 
 
 def _style(match: Column) -> Column:
@@ -77,14 +111,14 @@ def _drawn(digest: Column, place: Column, many: int) -> Column:
     return F.conv(F.substring(digest, F.pmod(2 * place, F.lit(_DIGEST)) + 1, F.lit(2)), 16, 10).cast("int") % many
 
 
-def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
+def _surrogate(kind: Column, identity: Column, given: Column, attempt: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, identity, attempt), 512)
     letters = F.split(identity, "")
 
     def pick(names: list[str], place: Column) -> Column:
         return F.get(F.array(*map(F.lit, names)), _drawn(digest, place, len(names)))
 
-    def families(names: list[str]) -> Column:
+    def several(names: list[str]) -> Column:
         return F.array_join(F.transform(F.sequence(F.lit(1), attempt + 1), lambda i: pick(names, i)), "-")
 
     digits = F.transform(letters, lambda c, i: F.when(i == 0, c).otherwise(_drawn(digest, i, 10).cast("string")))
@@ -96,11 +130,10 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
         .otherwise(F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), _drawn(digest, i, 26) + 1, F.lit(1))),
     )
     name = F.lit(None).cast("string")
-    for style, given in GIVEN.items():
-        # Each further attempt adds a family name, so that there are enough names for any number of people.
-        first = F.when(identity.rlike(r"\|.*[\x20-]"), pick(given, F.lit(0)))
-        person = F.concat_ws(" ", first, families(FAMILY[style]))
-        name = F.when(identity.startswith(f"{' '.join(style)}|"), person).otherwise(name)
+    for style in GIVEN:
+        # Each further attempt adds a name, so that there are enough names for any number of people.
+        word = F.when(given, several(GIVEN[style])).otherwise(several(FAMILY[style]))
+        name = F.when(identity.startswith(f"{' '.join(style)}|"), word).otherwise(name)
     ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (1 + _drawn(digest, i, 254)).cast("string")), ".")
     return (
         F.when(kind.isin("card", "phone"), F.array_join(digits, ""))
@@ -111,7 +144,9 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
 
 
 def _written(match: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the form in which this mention was written."""
+    """The surrogate in the form in which this mention, or word of a name, was written."""
+    coded = F.char_length(F.regexp_replace(match, r"\D", "")) > F.char_length(surrogate)
+    surrogate = F.when((kind == "phone") & coded, F.concat(F.lit("1"), surrogate)).otherwise(surrogate)
     numbered = F.transform(
         F.split(match, ""),
         lambda c, i: F.when(
@@ -120,7 +155,7 @@ def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     )
     written = (
         F.when(kind.isin("card", "phone"), F.array_join(numbered, ""))
-        .when(kind == "name", F.concat(F.regexp_extract(match, r"^\S+\x20", 0), surrogate))
+        .when(kind == "name", F.concat(F.regexp_extract(match, f"^{_TITLED}", 0), surrogate))
         .otherwise(surrogate)
     )
     return F.when((F.upper(match) == match) & (F.lower(match) != match), F.upper(written)).otherwise(written)
@@ -129,22 +164,27 @@ def _written(match: Column, kind: Column, surrogate: Column) -> Column:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give every distinct entity (``kind``, ``identity``) a surrogate that no other one has.
 
+    ``given`` says where a word of a name stands as a given name; most mentions decide.
     Where several entities draw the same surrogate, or one that is somebody's real
     data, the smallest keeps it if it may and the others draw again, until all differ.
     """
-    waiting = staged(entities.select("kind", "identity").distinct().withColumn("attempt", F.lit(0)), "entities")
-    real = waiting.select("kind", F.col("identity").alias("surrogate"), F.lit(True).alias("real"))
+    mostly = F.coalesce(F.avg(F.col("given").cast("int")) > 0.5, F.lit(False)).alias("given")
+    waiting = staged(entities.groupBy("kind", "identity").agg(mostly).withColumn("attempt", F.lit(0)), "entities")
+    real = waiting.select("kind", F.substring_index("identity", "|", -1).alias("plain"), F.lit(True).alias("real")).distinct()
     while True:
-        drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("attempt"), key))
+        drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("given"), F.col("attempt"), key))
         owners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "identity")).alias("owner"))
-        checked = drawn.join(owners, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
+        checked = drawn.join(owners, ["kind", "surrogate"]).withColumn("plain", F.lower("surrogate")).join(real, ["kind", "plain"], "left")
         again = (F.col("owner.identity") != F.col("identity")) | F.coalesce("real", F.lit(False))
         waiting = staged(
-            checked.select("kind", "identity", "surrogate", again.alias("again"), (F.col("attempt") + again.cast("int")).alias("attempt")), "entities"
+            checked.select(
+                "kind", "identity", "given", "surrogate", again.alias("again"), (F.col("attempt") + again.cast("int")).alias("attempt")
+            ),
+            "entities",
         )
         if waiting.where("again").isEmpty():
             return waiting.select("kind", "identity", "surrogate")
-        waiting = waiting.select("kind", "identity", "attempt")
+        waiting = waiting.select("kind", "identity", "given", "attempt")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -152,10 +192,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Finds e-mail addresses, IPv4 addresses, card numbers (13 to 19 digits), phone
     numbers (with country code, or in North American form) and names after a form
-    of address. A surrogate keeps the form: punctuation, grouping, first digit and
+    of address. Once a text names somebody so, the full name and each word of it are
+    replaced everywhere in that text. A surrogate keeps the form: punctuation, grouping, first digit and
     length of numbers, top-level domain, capitals, and a name's gender and script.
     One entity has one surrogate throughout ``docs``, however it is written, and
-    different entities have different ones.
+    different entities have different ones. Names get theirs word by word, so that
+    a person's full name, family name and given name still belong together.
 
     Returns all columns of ``docs`` with the new ``text``, and ``n_replaced``; an
     existing column of that name is replaced. Null texts stay null. The result
@@ -163,21 +205,39 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     identified = F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
     matches = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    texts = docs.select(identified.alias("text_key"), matches.alias("matches")).dropDuplicates(["text_key"])
-    mentions = texts.select("text_key", F.posexplode("matches").alias("place", "match")).withColumn("kind", _kind(F.col("match")))
-    mentions = staged(mentions.withColumn("identity", _identity(F.col("kind"), F.col("match"))), "mentions")
+    texts = docs.select(identified.alias("text_key"), "text", matches.alias("matches")).withColumn("forms", _name_forms(F.col("matches")))
+    texts = texts.withColumn("untitled", _untitled_pattern(F.col("forms")))
+    everything = F.regexp_extract_all("text", F.concat(F.lit(ANY), "untitled"), F.lit(0))
+    texts = texts.select("text_key", "forms", "untitled", F.when(F.col("untitled") == "", F.col("matches")).otherwise(everything).alias("matches"))
+
+    def with_style(match: Column) -> Column:
+        called = F.filter("forms", lambda f: F.upper(f["form"]) == F.upper(match))
+        return F.struct(match.alias("match"), F.coalesce(_style(match), F.get(called, F.lit(0))["style"]).alias("style"))
+
+    texts = texts.select("text_key", "untitled", F.transform("matches", with_style).alias("matches")).dropDuplicates(["text_key"])
+    found = texts.select("text_key", "untitled", F.posexplode("matches").alias("place", "found")).select(
+        "text_key", "place", F.when(F.col("place") == 0, F.col("untitled")).alias("untitled"), "found.*", _kind(F.col("found.match")).alias("kind")
+    )
+    parts = F.when(F.col("kind") == "name", _parts(F.col("match"))).otherwise(F.array("match"))
+    given = F.when(F.col("match").rlike(f"^{_TITLED}"), (F.col("part") == 0) & (F.size(parts) > 1))
+    words = found.select("*", F.posexplode(parts).alias("part", "word")).withColumn("given", given)
+    words = words.withColumn("identity", _identity(F.col("kind"), F.col("word"), F.col("style")))
+    mentions = staged(words.drop("match", "style"), "mentions")
     surrogates = assign_surrogates(mentions, key)
+    written = F.struct("part", _written(F.col("word"), F.col("kind"), F.col("surrogate")).alias("written"))
     replaced = (
         mentions.join(surrogates, ["kind", "identity"])
-        .select("text_key", F.struct("place", _written(F.col("match"), F.col("kind"), F.col("surrogate")).alias("written")).alias("new"))
+        .groupBy("text_key", "place")
+        .agg(F.array_sort(F.collect_list(written)).alias("words"), F.max("untitled").alias("untitled"))
+        .select("text_key", "untitled", F.struct("place", F.array_join("words.written", " ").alias("written")).alias("new"))
         .groupBy("text_key")
-        .agg(F.array_sort(F.collect_list("new")).alias("new"))
-        .select("text_key", F.col("new.written").alias("new"))
+        .agg(F.array_sort(F.collect_list("new")).alias("new"), F.max("untitled").alias("untitled"))
+        .select("text_key", "untitled", F.col("new.written").alias("new"))
     )
     replacements = beside_texts(staged(replaced, "replacements"))
     text, new = docs["text"], replacements["new"]
     joined = docs.join(replacements, identified == replacements["text_key"], "left")
-    pieces = F.zip_with(F.split(text, ANY, -1), new, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
+    pieces = F.zip_with(F.split(text, F.concat(F.lit(ANY), replacements["untitled"]), -1), new, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
     values = {
         "text": F.when(new.isNull(), text).otherwise(F.array_join(pieces, "")),
         "n_replaced": F.coalesce(F.size(new), F.lit(0)).cast("long"),
