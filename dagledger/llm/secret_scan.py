@@ -23,16 +23,21 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Strings to test: 20 characters or more of the base64 alphabets.
 CODED = r"[A-Za-z0-9+/_-]{20,}"
-#: Each encoding with the strings it may write and its alphabet in order; the first that fits is taken.
+#: The alphabet with letters that are frequent in prose first, so that prose in one case fills few of its ranges.
+_COMMON_FIRST = "etaoinsrhldcumfpgwybvkxjqz"
+#: Each encoding with the strings it may write and its alphabet in a fixed order; the first that fits is taken.
 ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
-    (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", _COMMON_FIRST.upper() + "234567"),
+    (r"^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+$", _COMMON_FIRST + "234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", _COMMON_FIRST.upper() + "0123456789"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", _COMMON_FIRST + "0123456789"),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
-#: Alphabets are cut into this many equal ranges, so that short strings fill them.
-CELLS = 8
+#: Alphabets are cut into equal ranges, so that short strings fill them: the first of these numbers that divides their size.
+CELLS = (8, 9)
 LENGTHS = (20, 32, 64)
 GRADES = 50
 LEAST = 0.01
@@ -44,8 +49,8 @@ def _tail(z: Column) -> Column:
     return F.when(z > 0, side).otherwise(1 - side)
 
 
-def _moments(codes: Column) -> Column:
-    """What the three tests need of an array of numbers from 0 to 1."""
+def _moments(codes: Column, ranges: Column) -> Column:
+    """What the three tests need of an array of numbers from 0 to 1, which fall into equal ``ranges``."""
     n = F.size(codes)
     high = F.size(F.filter(codes, lambda c: c >= 0.5))
     following = F.zip_with(F.slice(codes, 1, F.greatest(n - 1, F.lit(0))), F.slice(codes, 2, n), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -54,10 +59,11 @@ def _moments(codes: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda s, v: s + of(v))
 
     cells = F.transform(
-        F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda k: F.size(F.filter(codes, lambda c: F.floor(c * CELLS) == k)).cast("double")
+        F.sequence(F.lit(0), ranges - 1), lambda k: F.size(F.filter(codes, lambda c: F.floor(c * ranges) == k)).cast("double")
     )
     return F.struct(
         n.cast("double").alias("n"),
+        ranges.cast("double").alias("ranges"),
         high.cast("double").alias("high"),
         total(cells, lambda c: c * c).alias("squares"),
         (1 + F.size(F.filter(following, lambda p: (p["a"] >= 0.5) != (p["b"] >= 0.5)))).cast("double").alias("runs"),
@@ -68,9 +74,9 @@ def _moments(codes: Column) -> Column:
 def _chance(m: Column) -> Column:
     """The smallest p-value of the three tests, times three: near 0 for ordinary text, evenly spread for random strings."""
     n, high = m["n"], m["high"]
-    free = CELLS - 1
-    chi = F.greatest(CELLS / n * m["squares"] - n, F.lit(0.0))
-    even = _tail((F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5)
+    free = m["ranges"] - 1
+    chi = F.greatest(m["ranges"] / n * m["squares"] - n, F.lit(0.0))
+    even = _tail((F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
     both = 2 * high * (n - high)
     spread = F.sqrt(both * (both - n) / (n * n * (n - 1)))
     runs = 2 * _tail(F.abs(m["runs"] - 1 - both / n) / spread)
@@ -101,41 +107,50 @@ def _tested(text: Column, base: Column) -> Column:
 
     def prepare(s: Column) -> Column:
         letters = alphabet(s["match"])
+        ranges = F.when(F.char_length(letters) % CELLS[0] == 0, CELLS[0]).otherwise(CELLS[1])
         length = s["end"] - s["start"]
         before = F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - 8 * length), F.least(s["start"], 8 * length))
         plain = F.right(F.regexp_replace(before, r"[^A-Za-z0-9]", ""), length)
         return F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), _moments(_codes(s["match"], letters)).alias("own"), _moments(_codes(plain, letters)).alias("plain")
+            s["start"].alias("start"),
+            s["end"].alias("end"),
+            F.char_length(letters).alias("letters"),
+            _moments(_codes(s["match"], letters), ranges).alias("own"),
+            _moments(_codes(plain, letters), ranges).alias("plain"),
         )
 
     return F.transform(
         F.transform(strings, prepare),
         lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), _chance(s["own"]).alias("chance"), _chance(s["plain"]).alias("plain_chance")
+            s["start"].alias("start"),
+            s["end"].alias("end"),
+            s["letters"].alias("letters"),
+            _chance(s["own"]).alias("chance"),
+            _chance(s["plain"]).alias("plain_chance"),
         ),
     )
 
 
-def _limits(tested: DataFrame, false_share: float) -> dict[int, float]:
-    """The lowest chance to accept for each range of lengths.
+def _limits(tested: DataFrame, false_share: float) -> dict[tuple[int, int], float]:
+    """The lowest chance to accept for each range of lengths and size of alphabet.
 
     Counts how many strings, and how many ordinary texts of the same length,
-    reach each grade; at most ``len(LENGTHS) * GRADES`` counts come to the driver.
+    reach each grade; a few hundred counts come to the driver.
     """
 
     def grade(chance: str) -> Column:
         return F.floor(F.col(chance) * GRADES).cast("int")
 
     spans = tested.select(F.explode("tested").alias("t")).select(
-        _length_range(F.col("t.end") - F.col("t.start")).alias("range"), "t.chance", "t.plain_chance"
+        F.struct(_length_range(F.col("t.end") - F.col("t.start")), "t.letters").alias("range"), "t.chance", "t.plain_chance"
     )
     own = spans.groupBy("range", grade("chance").alias("grade")).agg(F.count("*").alias("own"), F.lit(0).alias("plain"))
     plain = spans.groupBy("range", grade("plain_chance").alias("grade")).agg(F.lit(0).alias("own"), F.count("*").alias("plain"))
     counts = own.union(plain).collect()
     limits = {}
-    for at in range(len(LENGTHS)):
+    for at in {tuple(r["range"]) for r in counts}:
         for lowest in range(GRADES, -1, -1):
-            own, plain = (sum(r[c] for r in counts if r["range"] == at and r["grade"] >= lowest) for c in ("own", "plain"))
+            own, plain = (sum(r[c] for r in counts if tuple(r["range"]) == at and r["grade"] >= lowest) for c in ("own", "plain"))
             if plain <= false_share * own:
                 limits[at] = max(LEAST, lowest / GRADES)
     return limits
@@ -179,8 +194,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     def accepted(s: Column) -> Column:
         length = _length_range(s["end"] - s["start"])
         least = F.lit(2.0)
-        for at, limit in limits.items():
-            least = F.when(length == at, limit).otherwise(least)
+        for (at, letters), limit in limits.items():
+            least = F.when((length == at) & (s["letters"] == letters), limit).otherwise(least)
         return s["chance"] >= least
 
     spans = F.array_sort(F.concat("known", labelled(F.filter("tested", accepted), "random")))
