@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagledger.llm.joins import beside_texts
-from dagledger.llm.textarrays import IS_PUNCTUATION, Pieces, Texts, mix, slices
+from dagledger.llm.textarrays import IS_PUNCTUATION, Pieces, Texts, mix, slices, to_texts
 from dagledger.session import staged
 
 #: Masks of weight 6 over up to 12 words; two changed words in twelve leave one of them whole in nearly all places.
 MASKS = ("111111", "1101100101", "110010100011", "101001000111")
+#: Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Javanese", "Balinese")
+#: Such a character, or a non-ASCII one that is no part of a word: punctuation, symbols, blanks.
+_APART = "([" + "".join(rf"\p{{{s}}}" for s in UNSPACED) + r"])|[^\x00-\x7F\p{L}\p{M}\p{N}\p{Cf}\p{Co}]|\x{200B}"
 #: Words of benchmark passages that one pass over the texts compares with (about 60 bytes each).
 BLOCK_WORDS = 2_000_000
 
@@ -41,7 +45,7 @@ class _Passages:
     """An index of the seeds of benchmark passages: sorted hashes, each with its word position."""
 
     def __init__(self, items: np.ndarray, texts: list[str], masks: tuple[str, ...]) -> None:
-        words = _words(texts)
+        words = _words(to_texts(pa.array(texts, pa.large_string()), lower=True))
         self.items, self.words, self.bounds = items, words.hashes, words.bounds
         owner = np.repeat(np.arange(len(items)), np.diff(self.bounds))
         self.index = []
@@ -69,10 +73,11 @@ class _Passages:
         return np.unique(np.concatenate(pairs), axis=0)
 
 
-def _words(texts: list[str]) -> Pieces:
-    data = [t.encode() for t in pc.utf8_lower(pa.array(texts, pa.large_string())).to_pylist()]
-    offsets = np.concatenate(([0], np.cumsum([len(d) for d in data], dtype=np.int64)))
-    return Texts(np.frombuffer(b"".join(data), dtype=np.uint8), offsets).pieces(IS_PUNCTUATION)
+def _words(texts: Texts) -> Pieces:
+    if (texts.data >= 128).any():
+        column = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(texts.offsets), pa.py_buffer(texts.data))
+        texts = to_texts(pc.replace_substring_regex(column, _APART, r" \1 "), lower=False)
+    return texts.pieces(IS_PUNCTUATION)
 
 
 def best_stretch(same: np.ndarray, share: float) -> tuple[int, int, int]:
@@ -94,7 +99,7 @@ def _match(passages, masks: tuple[str, ...], min_words: int, share: float) -> Ca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Passages(*passages.value, masks)
         for batch, texts in slices(batches, lower=True):
-            words = texts.pieces(IS_PUNCTUATION)
+            words = _words(texts)
             rows = []
             for item, shift in index.alignments(words.hashes).tolist():
                 begin, end = int(index.bounds[item]), int(index.bounds[item + 1])
@@ -131,8 +136,9 @@ def benchmark_overlaps(
 
     A document overlaps an item when some stretch of its words, laid over the
     item's, has at least ``share`` of its words equal and at least ``min_words``
-    equal ones (all of them if the item is shorter). Words are runs of letters,
-    digits and non-ASCII characters, lower-cased. Items with fewer words than the
+    equal ones (all of them if the item is shorter). Words are runs of letters and
+    digits, lower-cased; in scripts written without spaces, such as Chinese,
+    Japanese and Thai, every character is one. Items with fewer words than the
     shortest mask cannot be told from ordinary text and match nothing.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
@@ -145,8 +151,9 @@ def benchmark_overlaps(
     of at most ``BLOCK_WORDS`` words, one pass over the texts for each block.
     """
     spark = docs.sparkSession
+    unspaced = F.regexp_count("text", F.lit("[" + "".join(rf"\p{{Is{s}}}" for s in UNSPACED) + "]"))
     items = benchmark.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("long").alias("item_id"), "text", F.size(F.split("text", r"[\x20\x09-\x0D]+")).alias("words")
+        F.col("item_id").cast("long").alias("item_id"), "text", (F.size(F.split("text", r"[\x20\x09-\x0D]+")) + unspaced).alias("words")
     )
     blocks = int((items.agg(F.sum("words")).first()[0] or 0) // (BLOCK_WORDS // 2)) + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

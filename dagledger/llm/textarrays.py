@@ -142,12 +142,13 @@ def slices(batches: Iterator[pa.RecordBatch], lower: bool = False) -> Iterator[t
         at = 0
         while at < len(column):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
-            yield batch.slice(at, to - at), _texts(column.slice(at, to - at), lower)
+            yield batch.slice(at, to - at), to_texts(column.slice(at, to - at), lower)
             at = to
         pa.default_memory_pool().release_unused()
 
 
-def _texts(column: pa.Array, lower: bool) -> Texts:
+def to_texts(column: pa.Array, lower: bool) -> Texts:
+    """The texts of a ``large_string`` array; null ones count as empty."""
     column = pc.fill_null(column, "")
     column = pc.utf8_lower(column) if lower else column
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
