@@ -43,9 +43,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every document that the mix takes the number of ``copies`` it enters with."""
-    chosen = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(beside_texts(staged(chosen, "mix")), "doc_id").select(*docs.columns, "copies")
+    """Give every document that the mix takes the number of ``copies`` it enters with.
+
+    Documents without an id are told apart by their source and text.
+    """
+    key = F.coalesce("doc_id", F.xxhash64("source", "text"))
+    sizes = mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
+    chosen = sizes.where("copies > 0").groupBy(F.col("doc_id").alias("mix_key")).agg(F.max("copies").alias("copies"))
+    return docs.join(beside_texts(staged(chosen, "mix")), key == F.col("mix_key")).select(*docs.columns, "copies")
 
 
 STAGES = [
