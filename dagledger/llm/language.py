@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagledger.llm.textarrays import IS_PUNCTUATION, SLICE_BYTES, Texts, byte_table, slices
@@ -17,6 +17,8 @@ from dagledger.llm.textarrays import IS_PUNCTUATION, SLICE_BYTES, Texts, byte_ta
 BUCKETS = 4096
 GRAMS = (1, 2, 3)
 TRAINING_ROWS = 4_000
+#: Training rows of each language: no fewer where there are as many, however many languages share ``TRAINING_ROWS``, and no more.
+LANGUAGE_ROWS = (50, 1_000)
 CENTROIDS = 4
 UNKNOWN = "und"
 _DROPPED = IS_PUNCTUATION | byte_table(b"0123456789")
@@ -129,8 +131,9 @@ def identify_languages(
 ) -> DataFrame:
     """Predict the language of every whole text from ``text`` alone.
 
-    Learns from at most ``training_rows`` rows of ``known`` (``doc_id``, ``text``,
-    ``lang``), chosen by a hash of ``doc_id``. Each language gets up to ``centroids``
+    Learns from about ``training_rows`` rows of ``known`` (``doc_id``, ``text``,
+    ``lang``), the same number for each language within ``LANGUAGE_ROWS``, chosen by a
+    hash of ``doc_id``; a language with fewer rows gives all. Each language gets up to ``centroids``
     centroids of its length-normalised TF-IDF vectors; a text takes the language of
     the centroid with the highest cosine.
 
@@ -141,8 +144,11 @@ def identify_languages(
     the prediction should not be trusted. Fails if ``known`` has no usable row.
     """
     usable = known.where("lang is not null and text is not null and doc_id is not null")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).distinct()
-    texts = usable.join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    each = training_rows // max(1, usable.select("lang").distinct().count())
+    each = min(max(each, LANGUAGE_ROWS[0]), LANGUAGE_ROWS[1])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = usable.select("lang", "doc_id", rank.alias("rank")).where(F.col("rank") <= each).select("lang", "doc_id").distinct()
+    texts = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "text")
     sample = texts.mapInArrow(_vectors, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
     if sample.empty:
         raise ValueError("no text with a known language to learn from")
