@@ -21,8 +21,8 @@ from dagledger.llm.joins import beside_texts
 from dagledger.llm.textarrays import IS_PUNCTUATION, Pieces, Texts, mix, slices, to_texts
 from dagledger.session import staged
 
-#: Masks of weight 6 over up to 12 words; two changed words in twelve leave one of them whole in nearly all places.
-MASKS = ("111111", "1101100101", "110010100011", "101001000111")
+#: Masks of weight 6 over up to 12 words; three changed words in fifteen leave one of them whole in all places.
+MASKS = ("111111", "1101100101", "110010100011", "101001000111", "110100111")
 #: Scripts written without spaces between words; each of their characters counts as a word.
 UNSPACED = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Javanese", "Balinese")
 #: Such a character, or a non-ASCII one that is no part of a word: punctuation, symbols, blanks.
