@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagledger.llm.textarrays import IS_PUNCTUATION, SLICE_BYTES, Texts, byte_table, slices
+from dagledger.session import staged
 
 #: Numbers that n-grams are hashed to.
 BUCKETS = 4096
@@ -144,10 +145,13 @@ def identify_languages(
     the prediction should not be trusted. Fails if ``known`` has no usable row.
     """
     usable = known.where("lang is not null and text is not null and doc_id is not null")
-    each = training_rows // max(1, usable.select("lang").distinct().count())
-    each = min(max(each, LANGUAGE_ROWS[0]), LANGUAGE_ROWS[1])
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("lang", "doc_id", rank.alias("rank")).where(F.col("rank") <= each).select("lang", "doc_id").distinct()
+    sizes = staged(usable.groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    each = min(max(training_rows // max(1, sizes.count()), LANGUAGE_ROWS[0]), LANGUAGE_ROWS[1])
+    # Of a large language only about four times the rows needed are ranked.
+    part = F.shiftrightunsigned(F.xxhash64("doc_id"), 33) / F.lit(2.0**31)
+    first = usable.select("lang", "doc_id").join(F.broadcast(sizes), "lang").where(part * F.col("size") <= 4 * each)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(part, "doc_id"))
+    chosen = first.select("lang", "doc_id", rank.alias("rank")).where(F.col("rank") <= each).select("lang", "doc_id").distinct()
     texts = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "text")
     sample = texts.mapInArrow(_vectors, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
     if sample.empty:
