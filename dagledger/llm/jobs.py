@@ -14,6 +14,7 @@ from dagledger.llm.mixing import mix_sources
 from dagledger.llm.near_duplicates import near_duplicate_groups
 from dagledger.llm.quality_ranking import score_quality
 from dagledger.llm.quality_rules import apply_quality_rules
+from dagledger.llm.repeated_passages import remove_repeated_passages
 from dagledger.llm.secret_scan import find_secrets
 from dagledger.llm.surrogates import replace_personal_data
 from dagledger.llm.token_counts import count_tokens
@@ -103,3 +104,9 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     counts = (F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS)
     base = of(*BASE_KINDS)
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes each document loses to passages of 400 bytes that occur elsewhere, and a digest of what stays."""
+    cleaned = remove_repeated_passages(load(spark, root, "documents", ["doc_id", "text"]), window=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.col("n_runs").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
