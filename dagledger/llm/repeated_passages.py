@@ -155,14 +155,16 @@ def _judge(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the ranges of shared buckets into repeated ones and those that the next digit must tell apart.
 
     Of ranges that are equal as a whole, one goes on, for others to be compared with.
+    Counts are stored before they are joined with the ranges, so that Spark can send small
+    ones to all tasks and split the bucket of a very common passage.
     """
     key = ["bucket", "digit"]
     shared = ranges.groupBy(*key).agg(F.count("*").alias("n"), F.min("span").alias("least"), F.max("span").alias("most"))
     shared = shared.where("n > 1").select(*key, (F.col("least") != F.col("most")).alias("mixed"))
-    left = staged(ranges.join(shared, key), "shared-digits")
+    left = staged(ranges.join(staged(shared, "shared-counts"), key), "shared-digits")
     name = F.xxhash64(*_ROW, "low")
     equal = left.groupBy(*key, "span").agg(F.count("*").alias("n"), F.min(name).alias("first"))
-    judged = left.join(equal, [*key, "span"])
+    judged = left.join(staged(equal, "equal-counts"), [*key, "span"])
     return judged.where("n > 1").select(*_ROW, "low", "high"), judged.where(F.col("mixed") & (F.col("first") == name))
 
 
