@@ -133,6 +133,77 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         frontier = _stage(step.join(known, "node", "left_anti"), f"{root}/round={r}")
 
 
+def _on_both_sides(e: DataFrame) -> DataFrame:
+    """Leave out edges from nodes that no edge enters and edges to nodes that no edge leaves, until there are none.
+
+    What stays lies on cycles or on paths between them.
+    """
+    before, left = None, e.count()
+    while left and left != before:
+        entered = e.select(F.col("dst_id").alias("src_id")).distinct()
+        left_again = e.select(F.col("src_id").alias("dst_id")).distinct()
+        e = staged(e.join(entered, "src_id", "left_semi").join(left_again, "dst_id", "left_semi").select("src_id", "dst_id"), "cyclic-edges")
+        before, left = left, e.count()
+    return e
+
+
+def _least_ancestors(e: DataFrame) -> DataFrame:
+    """Colour every node with the smallest id among itself and all nodes that reach it."""
+    nodes = e.select(F.explode(F.array("src_id", "dst_id")).alias("node")).distinct()
+    colours = staged(nodes.withColumn("colour", F.col("node")), "colours")
+    before, total = None, colours.agg(F.sum(F.col("colour").cast("decimal(38,0)"))).first()[0]
+    while total != before:
+        passed_on = e.join(colours, e.src_id == colours.node).select(F.col("dst_id").alias("node"), "colour")
+        colours = staged(colours.union(passed_on).groupBy("node").agg(F.min("colour").alias("colour")), "colours")
+        before, total = total, colours.agg(F.sum(F.col("colour").cast("decimal(38,0)"))).first()[0]
+    return colours
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """Strongly connected nodes: ``node`` and ``cycle_id``, the smallest node of its group, for all nodes on cycles.
+
+    Each round colours all nodes with the least node that reaches them. The nodes of one colour from
+    which that least node can be reached in turn are its group; groups of all colours are found
+    at once. They are taken out, and the rest is searched again until no cycle is left. No round
+    lists pairs of nodes that reach each other. A node with an edge to itself alone is a
+    group of one.
+    """
+    loops = edges.where("src_id = dst_id").select(F.col("src_id").alias("node"), F.col("src_id").alias("cycle_id")).distinct()
+    e = _on_both_sides(staged(distinct_edges(edges).where("src_id <> dst_id"), "edges"))
+    groups = loops.limit(0)
+    while not e.isEmpty():
+        colours = _least_ancestors(e)
+        source = colours.select(F.col("node").alias("src_id"), F.col("colour").alias("src_colour"))
+        target = colours.select(F.col("node").alias("dst_id"), F.col("colour").alias("dst_colour"))
+        within = e.join(source, "src_id").join(target, "dst_id").where("src_colour = dst_colour")
+        back = within.select(F.col("dst_id").alias("src_id"), F.col("src_id").alias("dst_id"))
+        reaching = reachable(back, colours.where("node = colour").select("node"))
+        found = staged(reaching.join(colours, "node").select("node", F.col("colour").alias("cycle_id")), "cycle-groups")
+        groups = groups.union(found)
+        gone = found.select("node")
+        rest = e.join(gone.withColumnRenamed("node", "src_id"), "src_id", "left_anti").join(gone.withColumnRenamed("node", "dst_id"), "dst_id", "left_anti")
+        e = _on_both_sides(staged(rest.select("src_id", "dst_id"), "edges"))
+    # A colour's least node may turn out to lie on no cycle; it then forms a group of one, which only a loop justifies.
+    sizes = groups.groupBy("cycle_id").agg(F.count("*").alias("n_nodes")).where("n_nodes > 1")
+    larger = staged(groups.join(sizes, "cycle_id").select("node", "cycle_id", "n_nodes"), "cycles")
+    alone = loops.join(larger, "node", "left_anti").select("node", "cycle_id", F.lit(1).cast("bigint").alias("n_nodes"))
+    return larger.union(alone)
+
+
+def lineage_cycles(edges: DataFrame) -> DataFrame:
+    """Datasets that are built from themselves through others, with the pipelines whose declarations close each cycle.
+
+    ``dag_ids`` are the pipelines that declare an edge to the dataset from its own group.
+    """
+    groups = staged(cycle_groups(edges), "cycle-groups")
+    source = groups.select(F.col("node").alias("src_id"), F.col("cycle_id").alias("source_cycle"))
+    closing = (
+        edges.join(source, "src_id").join(groups, F.col("dst_id") == F.col("node")).where("source_cycle = cycle_id")
+        .groupBy("node", "cycle_id", "n_nodes").agg(F.array_sort(F.collect_set("dag_id")).alias("dag_ids"))
+    )
+    return closing.select(F.col("node").alias("dataset_id"), "cycle_id", F.col("n_nodes").alias("n_datasets"), "dag_ids")
+
+
 def dataset_freshness(edges: DataFrame, current: DataFrame) -> DataFrame:
     """When each dataset was last refreshed, and whether it or anything it is built from is behind its sources.
 

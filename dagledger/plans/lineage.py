@@ -27,6 +27,11 @@ def lineage_components(spark: SparkSession, root: str) -> DataFrame:
     return L.connected_components(_edges(spark, root))
 
 
+def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets on cycles, their groups, and the pipelines to change so that each cycle opens."""
+    return L.lineage_cycles(_edges(spark, root))
+
+
 def downstream_impact(spark: SparkSession, root: str) -> DataFrame:
     """For each failed task instance: datasets it writes and every dataset downstream of them."""
     edges = _edges(spark, root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -60,3 +62,21 @@ def test_downstream_impact_matches_brute_force(spark, data_dir):
             expected[(r.dag_id, r.run_id, r.task_id, r.map_index)] = (len(outs), len(affected))
     got = {(x.dag_id, x.run_id, x.task_id, x.map_index): (x.n_outputs, x.n_affected) for x in downstream_impact(spark, root).collect()}
     assert got == expected
+
+
+def test_cycles_match_mutual_reachability(spark):
+    rng = random.Random(9)
+    # Made-up graph: random edges, a long ring, two rings with a bridge, loops inside and outside of rings.
+    pairs = [(rng.randrange(60), rng.randrange(60)) for _ in range(62)]
+    pairs += [(100 + k, 100 + (k + 1) % 40) for k in range(40)]
+    pairs += [(200, 201), (201, 200), (201, 202), (202, 203), (203, 204), (204, 203), (205, 205), (203, 203), (206, 207)]
+    rows = [(s, d, f"dag{rng.randrange(4)}", "t") for s, d in pairs]
+    reach = closure(pairs)
+    group = {n: sorted({n} | {m for m in {x for p in pairs for x in p} if (n, m) in reach and (m, n) in reach}) for n, m in reach if n == m}
+    want = {
+        n: (members[0], len(members), sorted({dag for s, d, dag, _ in rows if d == n and s in members})) for n, members in group.items()
+    }
+    edges = spark.createDataFrame(rows + rows[:9], "src_id long, dst_id long, dag_id string, task_id string")
+    got = {r.dataset_id: (r.cycle_id, r.n_datasets, r.dag_ids) for r in L.lineage_cycles(edges).collect()}
+    assert got == want
+    assert L.lineage_cycles(edges.where("src_id = 206")).count() == 0
