@@ -18,8 +18,10 @@ from dagledger.operators import heartbeats as H
 from dagledger.operators import metrics as M
 from dagledger.operators import models as ML
 from dagledger.operators import runs as R
-from dagledger.operators import state as S
+from dagledger.operators import trends as T
+from dagledger.operators.state import StateTable
 from dagledger.session import fresh_dir
+from dagledger.sources.sinks import overwrite_partitions
 from dagledger.sources.tables import load
 
 AS_OF = "2025-12-01 00:00:00"
@@ -44,10 +46,14 @@ def runs(spark: SparkSession, root: str, columns: list[str] | None = None) -> Da
 
 
 def task_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the task-state export into a keyed current-state table, one UTC day of recorded_at at a time."""
+    """Apply the task-state export to a keyed current-state table, one batch for each UTC day of recorded_at."""
     export = load(spark, root, "task_attempts", ATTEMPT_COLUMNS)
-    final = S.replay_by_day(export, fresh_dir(spark, "task_state"), "recorded_at", A.ATTEMPT_KEY, ["recorded_at", "ti_event_id"])
-    return spark.read.parquet(final).select(*ATTEMPT_COLUMNS)
+    buckets = max(2, spark.sparkContext.defaultParallelism // 2)
+    table = StateTable(fresh_dir(spark, "task_state"), A.ATTEMPT_KEY, ["recorded_at", "ti_event_id"], buckets)
+    table.apply(export, F.to_date("recorded_at"))
+    table.compact(spark)
+    state = table.current(spark)
+    return export.limit(0) if state is None else state.select(*ATTEMPT_COLUMNS)
 
 
 def attempt_timeout_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +118,13 @@ def interval_assign(spark: SparkSession, root: str) -> DataFrame:
     return A.interval_assign(current(spark, root, ["start_date"]), AS_OF, lookback_days=7)
 
 
+def duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a pipeline's tasks get slower: each week against the four before, from a table of daily summaries."""
+    table = fresh_dir(spark, "daily_run_times")
+    overwrite_partitions(T.daily_run_times(current(spark, root, ["state", "duration", "end_date"])), table, ["day"])
+    return T.duration_trend(spark.read.parquet(table))
+
+
 def approx_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_duration_percentiles(current(spark, root, ["state", "duration"]))
 

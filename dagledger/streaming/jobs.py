@@ -5,8 +5,8 @@ folder and a checkpoint folder, and returns the started query. Checkpoints
 make each input row count once across stops and restarts. Event-time jobs
 use watermarks so their state stays bounded: duplicates are dropped only
 within the watermark and windows are emitted once, when the watermark closes
-them (append mode). Keyed sinks are merged per micro-batch into versioned
-snapshots or de-duplicated against what was already written, so a retried
+them (append mode). Keyed sinks take each micro-batch as further
+versions of their rows or de-duplicated against what was already written, so a retried
 micro-batch writes the same result again instead of a second copy.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dagledger.functions.payloads import AMOUNT_TYPE, map_total
 from dagledger.operators import logs as LOGS
 from dagledger.operators import metrics as M
-from dagledger.operators import state as S
 from dagledger.operators.orders import parse_docs
+from dagledger.operators.state import StateTable
 from dagledger.sources.sinks import overwrite_partitions, path_exists
 
 
@@ -136,16 +136,16 @@ def error_alerts(logs: DataFrame, sink: str, checkpoint: str, available_now: boo
     return _trigger(writer, available_now).start()
 
 
-def keyed_upsert(
-    rows: DataFrame, state_root: str, checkpoint: str, keys: list[str], order: list[str], available_now: bool = True
-) -> StreamingQuery:
-    """Merge each micro-batch into a keyed current-state table (one snapshot per batch).
+def keyed_upsert(rows: DataFrame, table: StateTable, checkpoint: str, most_batches: int = 8, available_now: bool = True) -> StreamingQuery:
+    """Apply each micro-batch to a keyed current-state table, and merge buckets that have gathered many.
 
-    A row replaces the stored row of its key only when it is greater in
-    ``order``; late rows never overwrite newer ones.
+    A row replaces the stored row of its key only when it is a greater version; late rows
+    never overwrite newer ones. A repeated micro-batch changes nothing, and a new
+    checkpoint on an existing table goes on from what is stored.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        S.apply_batch(state_root, batch, batch_id, keys, order)
+    def write_batch(batch: DataFrame, _: int) -> None:
+        table.apply(batch)
+        table.compact(batch.sparkSession, most_batches)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import re
 
+from pyspark.sql import functions as F
 
-from dagledger.operators import state as S
 from dagledger.operators.backfill import interval_backfill
+from dagledger.operators.state import StateTable
 from dagledger.operators.sync import mirror_sync, snapshot_diff
 
 T = datetime.datetime(2025, 9, 1)
@@ -18,30 +20,59 @@ def _rows(spark, rows):
 
 
 def test_merge_keeps_greatest_version_and_ignores_late_rows(spark, tmp_path):
-    root = str(tmp_path / "state")
+    table = StateTable(str(tmp_path / "state"), ["k"], ["recorded_at", "ev"])
     day1 = _rows(spark, [(1, "a", T, 1), (2, "b", T, 2)])
     day2 = _rows(spark, [(1, "late", T - datetime.timedelta(hours=1), 9), (2, "tie-wins", T, 3), (3, "c", T, 4)])
-    S.apply_batch(root, day1, 1, ["k"], ["recorded_at", "ev"])
-    S.apply_batch(root, day2, 2, ["k"], ["recorded_at", "ev"])
-    snap = S.latest_snapshot(spark, root)
-    got = {r.k: r.v for r in spark.read.parquet(snap).collect()}
-    assert got == {1: "a", 2: "tie-wins", 3: "c"}
+    assert table.current(spark) is None
+    table.apply(day1)
+    table.apply(day2)
+    assert _state(spark, table) == {1: "a", 2: "tie-wins", 3: "c"}
     # Re-applying a batch changes nothing.
-    S.apply_batch(root, day1, 3, ["k"], ["recorded_at", "ev"])
-    again = {r.k: r.v for r in spark.read.parquet(S.latest_snapshot(spark, root)).collect()}
-    assert again == got
+    table.apply(day1)
+    assert _state(spark, table) == {1: "a", 2: "tie-wins", 3: "c"}
 
 
-def test_replay_by_day_equals_latest_per_key(spark, tmp_path):
+def _state(spark, table: StateTable) -> dict:
+    rows = table.current(spark).collect()
+    assert len(rows) == len({r.k for r in rows})
+    return {r.k: r.v for r in rows}
+
+
+def test_days_applied_in_order_equal_latest_per_key(spark, tmp_path):
     rows = [(k % 5, f"v{i}", T + datetime.timedelta(hours=7 * i), i) for i, k in enumerate(range(60))]
     rows += [rows[3]]  # identical repeat
     df = _rows(spark, rows)
-    final = S.replay_by_day(df, str(tmp_path / "s"), "recorded_at", ["k"], ["recorded_at", "ev"], snapshot_every=3)
-    got = {r.k: r.v for r in spark.read.parquet(final).collect()}
+    table = StateTable(str(tmp_path / "s"), ["k"], ["recorded_at", "ev"], buckets=3)
     expected = {}
     for k, v, ts, ev in sorted(rows, key=lambda r: (r[2], r[3])):
         expected[k] = v
-    assert got == expected
+    table.apply(df, F.to_date("recorded_at"))
+    assert _state(spark, table) == expected
+    assert table.compact(spark, most_batches=4)
+    assert _state(spark, table) == expected
+    table.apply(df.limit(0), F.to_date("recorded_at"))
+    assert _state(spark, table) == expected
+
+
+def test_a_merge_touches_only_its_buckets(spark, tmp_path):
+    table = StateTable(str(tmp_path / "s"), ["k"], ["recorded_at", "ev"], buckets=8)
+
+    def files():
+        return {str(p.relative_to(tmp_path)): p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+
+    table.apply(_rows(spark, [(k, "old", T, 1) for k in range(100)]))
+    table.compact(spark, most_batches=0)
+    before = files()
+    table.apply(_rows(spark, [(7, "new", T, 2)]))
+    after = files()
+    assert before.items() <= after.items()
+    (added,) = after.keys() - before.keys()
+    touched = re.search("bucket=([0-9]+)/", added)[1]
+    assert table.compact(spark, most_batches=0) == [int(touched)]
+    assert {re.search("bucket=([0-9]+)/", f)[1] for f in files().keys() - after.keys()} == {touched}
+    assert _state(spark, table) == {k: "new" if k == 7 else "old" for k in range(100)}
+    # What is no longer needed: every first batch, the one change, and the touched bucket's earlier state.
+    assert len(table.superseded(spark)) == 8 + 1 + 1
 
 
 def test_snapshot_diff_labels(spark):

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from dagledger.operators import heartbeats as H
-from dagledger.operators import state as S
+from dagledger.operators.state import StateTable
 from dagledger.streaming import jobs
 
 T = datetime.datetime(2025, 11, 30)
@@ -31,13 +31,18 @@ def test_sessions_stream_equals_batch_on_closed_sessions(spark, tmp_path):
 
 
 def test_keyed_upsert_restart(spark, tmp_path):
-    src, state, ckpt = (str(tmp_path / n) for n in ("in", "state", "ckpt"))
+    src, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    table = StateTable(str(tmp_path / "state"), ["k"], ["recorded_at", "ev"])
     schema = "k long, v string, recorded_at timestamp, ev long"
     first = [(1, "a", T, 1), (2, "b", T, 2)]
     second = [(1, "stale", T - datetime.timedelta(days=1), 3), (2, "c", T + datetime.timedelta(hours=1), 4), (3, "d", T, 5)]
     for part, run in ((first, 0), (second, 1)):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).parquet(src)
-        jobs.keyed_upsert(stream, state, ckpt, ["k"], ["recorded_at", "ev"]).awaitTermination()
-    got = {r.k: r.v for r in spark.read.parquet(S.latest_snapshot(spark, state)).collect()}
-    assert got == {1: "a", 2: "c", 3: "d"}
+        jobs.keyed_upsert(stream, table, ckpt).awaitTermination()
+    assert {r.k: r.v for r in table.current(spark).collect()} == {1: "a", 2: "c", 3: "d"}
+    # A new checkpoint counts its batches from zero again; what is stored stays.
+    spark.createDataFrame([(4, "e", T, 6)], schema).write.parquet(str(tmp_path / "more"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "more"))
+    jobs.keyed_upsert(stream, table, str(tmp_path / "new"), most_batches=0).awaitTermination()
+    assert {r.k: r.v for r in table.current(spark).collect()} == {1: "a", 2: "c", 3: "d", 4: "e"}
