@@ -7,8 +7,8 @@ A record starts at a header line
 (braces may be doubled) or at a line holding a JSON object with asctime,
 filename, lineno, levelname and message. Any other line continues the previous
 record's message; lines before the first record are dropped; a final empty
-line is ignored. A file is split into records inside its row with one regular
-expression, so parsing needs no shuffle and no Python.
+line is ignored. A file is split into records inside its row by Spark's own functions,
+so parsing needs no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -16,36 +16,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TEXT_HEADER = r"\[[^\]\n]*\] \{\{?[^\n{}]*:\d+\}\}? \S+ - "
+from dagledger.functions.binding import bound
+from dagledger.functions.jsontext import only_value, with_end_mark
+
+_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}"
 JSON_FIELDS = ("asctime", "filename", "lineno", "levelname", "message")
-_JSON_HEADER = r"\{" + "".join(rf"(?=[^\n]*\"{field}\"\s*:)" for field in JSON_FIELDS) + r"[^\n]*\}[ \t\r]*(?=\n|\z)"
-RECORD_START = f"(?:{_TEXT_HEADER}|{_JSON_HEADER})"
-HEADER = r"(?s)^\[([^\]\n]*)\] \{\{?([^\n{}]*):(\d+)\}\}? (\S+) - (.*)\z"
+HEADER = rf"(?s)^\[({_TIME})\] \{{\{{?([^\n{{}}]*):(\d+)\}}\}}? (\S+) - (.*)\z"
 JSON_RECORD = "asctime string, filename string, lineno string, levelname string, message string"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
 # Task log path: dag_id=A/run_id=B/task_id=C/[map_index=N/]attempt=K.log
 LOG_PATH = r"(?:^|/)dag_id=([^/]*)/run_id=([^/]*)/task_id=([^/]*)/(?:map_index=(-?\d+)/)?attempt=(\d+)\.log$"
 
-# URI credentials: between the first ':' after '//' and the last '@' before the next '/', blank or end.
-URI_SECRET = r"(//[^/\s:]*:)[^/\s]*(@[^/\s@]*)"
+# URI credentials: between the first ':' after the scheme's '//' and the last '@' before the next '/', blank or end.
+URI_SECRET = r"(?<=[A-Za-z0-9+.-]:)(//[^/\s:]*:)[^/\s]*(@[^/\s@]*)"
 # key=value or key: value secrets; keys are whole words, matched without regard to case.
 KEY_SECRET = r"(?i)\b(password|passwd|secret|token|api_key)(=|: )[^\s,\"']+"
 MASK = "***"
 
 
+def starts_record(line: Column) -> Column:
+    """Whether a line is a header, or a JSON object with all fields of a record."""
+    document = F.when(F.ltrim(line).startswith("{"), only_value(with_end_mark(line)))
+    has_fields = F.lit(True)
+    for field in JSON_FIELDS:
+        has_fields = has_fields & F.try_variant_get(document, f"$.{field}", "variant").isNotNull()
+    return line.rlike(HEADER) | F.coalesce(has_fields, F.lit(False))
+
+
 def record_chunks(text: Column) -> Column:
-    """Split a file's text into chunks that each start at a record header.
+    """Split a file's text into records: the lines from one start to the next. Lines before the first are dropped."""
+    lines = F.split(F.regexp_replace(text, r"\n\z", ""), "\n")
 
-    The first chunk holds the lines before the first record when the text does
-    not start with one; :func:`records` drops it.
-    """
-    body = F.regexp_replace(text, r"\n\z", "")
-    return F.split(body, f"\n(?={RECORD_START})")
+    def between_starts(lines: Column) -> Column:
+        begins = F.filter(F.transform(lines, lambda line, i: F.when(starts_record(line), i + 1)), lambda i: i.isNotNull())
+        return bound(begins, lambda begins: cut(lines, begins))
 
+    def cut(lines: Column, begins: Column) -> Column:
+        ends = F.concat(F.slice(begins, 2, F.size(begins)), F.array(F.size(lines) + 1))
+        chunks = F.zip_with(begins, ends, lambda begin, end: F.array_join(F.slice(lines, begin, end - begin), "\n"))
+        return F.filter(chunks, lambda chunk: chunk.isNotNull())
 
-def is_record_start(chunk: Column) -> Column:
-    return chunk.rlike(f"^{RECORD_START}")
+    return bound(lines, between_starts)
 
 
 def parse_chunk(chunk: Column) -> Column:
@@ -69,9 +81,8 @@ def parse_chunk(chunk: Column) -> Column:
 
 def records(text: Column) -> Column:
     """All records of a file as ``array<struct<record_no, ts, file, line, level, message>>``."""
-    chunks = F.filter(record_chunks(text), is_record_start)
     return F.transform(
-        chunks,
+        record_chunks(text),
         lambda c, i: F.struct((i + 1).alias("record_no"), *[parse_chunk(c)[f].alias(f) for f in ("ts", "file", "line", "level", "message")]),
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import lzma
 import re
 import zipfile
 import zlib
@@ -58,7 +59,7 @@ def _member_rows(archive_path: str, content: bytes) -> list[tuple]:
                         break
                     size += len(block)
                     h.update(block)
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError, zlib.error):
+        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError):
             rows.append((archive_path, info.filename, position, "corrupt", None, None))
             continue
         rows.append((archive_path, info.filename, position, "ok", size, h.hexdigest()))

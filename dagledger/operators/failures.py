@@ -36,7 +36,7 @@ def failed_run_causes(runs: DataFrame, attempts: DataFrame, logs: DataFrame) ->
         F.lit("/attempt="), "first.try_number", F.lit(".log"),
     )
     causes = causes.withColumn("path", F.when(F.col("n_failed") > 0, path))
-    line = F.regexp_extract("text", r"([^\n]*\S[^\n]*)\s*\z", 1)
+    line = F.substring_index(F.rtrim("text", F.lit(" \t\n\r\x0b\x0c")), "\n", -1)
     ends = (
         logs.join(causes.select("path"), "path", "left_semi")
         .select("path", "log_id", F.nullif(F.btrim(line, F.lit(" \t\r\x0b\x0c")), F.lit("")).alias("last_log_line"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dagledger.functions.logrecords import path_fields
 from dagledger.session import ensure_utc
+from dagledger.sources.files import list_files
 
 
 def _relative(path_col, root: str):
@@ -27,17 +28,17 @@ def _quote(text: str) -> str:
 def log_scan(spark: SparkSession, root: str, with_text: bool = False) -> DataFrame:
     """One row per file below ``root``: relative path, path fields, size (and text when asked).
 
-    Without ``with_text`` the file contents are never read: the binary file
-    source fills ``length`` from the listing and skips ``content`` when it is
-    not selected.
+    Sizes come from the listing, which knows empty files too. Contents are read only
+    for ``with_text``; Spark's reader leaves out empty files, whose text is then added.
     """
     ensure_utc(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = _relative(F.col("path"), root)
-    cols = [rel.alias("path"), F.col("length").alias("n_bytes")]
+    listed = list_files(spark, root).select("path", F.col("size").alias("n_bytes"))
     if with_text:
-        cols.append(F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
-    scanned = files.select(*cols).withColumn("_f", path_fields(F.col("path")))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
+        read = files.where("length > 0").select(_relative(F.col("path"), root).alias("path"), F.col("length").alias("n_bytes"), text)
+        listed = read.union(listed.where("n_bytes = 0").withColumn("text", F.lit("")))
+    scanned = listed.withColumn("_f", path_fields(F.col("path")))
     return scanned.select(
         "path", "_f.dag_id", "_f.run_id", "_f.task_id", "_f.map_index", "_f.attempt", "n_bytes",
         *(["text"] if with_text else []),
