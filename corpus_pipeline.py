@@ -28,7 +28,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop lines that five or more documents share from all but one of them."""
-    cleaned = drop_shared_lines(docs).select(docs.columns)
+    counts = {c: f"{c} of the documents" for c in ("n_lines", "n_dropped")}
+    cleaned = drop_shared_lines(docs.withColumnsRenamed(counts)).drop(*counts)
+    cleaned = cleaned.withColumnsRenamed({new: old for old, new in counts.items()}).select(docs.columns)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -45,12 +47,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Give every document that the mix takes the number of ``copies`` it enters with.
 
-    Documents without an id are told apart by their source and text.
+    Documents without an id are told apart by their source and text. A column ``copies`` of the
+    documents is replaced.
     """
     key = F.coalesce("doc_id", F.xxhash64("source", "text"))
     sizes = mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
     chosen = sizes.where("copies > 0").groupBy(F.col("doc_id").alias("mix_key")).agg(F.max("copies").alias("copies"))
-    return docs.join(beside_texts(staged(chosen, "mix")), key == F.col("mix_key")).select(*docs.columns, "copies")
+    chosen = beside_texts(staged(chosen, "mix"))
+    docs = docs.drop("copies")
+    taken = docs.join(chosen, F.coalesce(docs["doc_id"], F.xxhash64(docs["source"], docs["text"])) == chosen["mix_key"])
+    return taken.select(*(docs[c] for c in docs.columns), chosen["copies"])
 
 
 STAGES = [
