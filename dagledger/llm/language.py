@@ -23,7 +23,8 @@ LANGUAGE_ROWS = (50, 1_000)
 CENTROIDS = 4
 UNKNOWN = "und"
 _DROPPED = IS_PUNCTUATION | byte_table(b"0123456789")
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters among which the letters are; some are numbers such as fractions.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(texts: Texts) -> np.ndarray:
@@ -109,11 +110,15 @@ def nearest_language(model: Model, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return names[best], score, top < limits[best]
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text))
+
+
 def _predict(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, lower=True):
             names, score, far = nearest_language(model.value, gram_counts(texts))
-            letters = np.array([bool(_LETTER.search(t or "")) for t in batch.column("text").to_pylist()], dtype=bool)
+            letters = np.array([_has_letter(t or "") for t in batch.column("text").to_pylist()], dtype=bool)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -142,17 +147,19 @@ def identify_languages(
     ``known``, or ``und`` for a null text or one without letters), ``score`` (0 to 1,
     the lead over the next language; 0 for ``und``), and ``rejected``: true where the
     text lies farther from the centroid than that language's texts do, so that
-    the prediction should not be trusted. Fails if ``known`` has no usable row.
+    the prediction should not be trusted. Rows of ``known`` that repeat a ``doc_id`` and language
+    count as one, with one of their texts. Fails if ``known`` has no usable row.
     """
     usable = known.where("lang is not null and text is not null and doc_id is not null")
-    sizes = staged(usable.groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    ids = usable.select("lang", "doc_id").distinct()
+    sizes = staged(ids.groupBy("lang").agg(F.count("*").alias("size")), "languages")
     each = min(max(training_rows // max(1, sizes.count()), LANGUAGE_ROWS[0]), LANGUAGE_ROWS[1])
     # Of a large language only about four times the rows needed are ranked.
     part = F.shiftrightunsigned(F.xxhash64("doc_id"), 33) / F.lit(2.0**31)
-    first = usable.select("lang", "doc_id").join(F.broadcast(sizes), "lang").where(part * F.col("size") <= 4 * each)
+    first = ids.join(F.broadcast(sizes), "lang").where(part * F.col("size") <= 4 * each)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(part, "doc_id"))
-    chosen = first.select("lang", "doc_id", rank.alias("rank")).where(F.col("rank") <= each).select("lang", "doc_id").distinct()
-    texts = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "text")
+    chosen = first.select("lang", "doc_id", rank.alias("rank")).where(F.col("rank") <= each).select("lang", "doc_id")
+    texts = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text")).select("lang", "text")
     sample = texts.mapInArrow(_vectors, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
     if sample.empty:
         raise ValueError("no text with a known language to learn from")

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dagledger.functions.binding import bound
 from dagledger.llm.joins import beside_texts, with_values
 from dagledger.session import staged
 
@@ -21,9 +22,11 @@ def ascii_lower(text: Column) -> Column:
 
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row for each line with a key of ``min_chars`` or more: its document, position and key hash."""
-    lines = docs.where("doc_id is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(ascii_lower(F.col("text")), "\n")).alias("line", "raw")
+    # The lines become a column first: rows made from a long text must not carry the text, nor hash it again.
+    texts = docs.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.split(ascii_lower(F.col("text")), "\n").alias("lines")
     )
+    lines = texts.select("doc_id", "text_hash", F.posexplode("lines").alias("line", "raw"))
     key = F.btrim("raw", F.lit(WHITE_SPACE))
     return lines.where(F.char_length(key) >= min_chars).select("doc_id", "text_hash", "line", F.xxhash64(key).alias("key"))
 
@@ -58,11 +61,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         losses, F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(text).alias("text_hash")) == losses["dropped_from"], "left"
     )
     all_lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), positions)
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
     values = {
-        "text": F.when(positions.isNull(), F.coalesce(text, F.lit(""))).otherwise(
-            F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
-        ),
+        "text": F.when(positions.isNull(), F.coalesce(text, F.lit(""))).otherwise(bound(all_lines, without_dropped)),
         "n_lines": F.size(all_lines).cast("long"),
         "n_dropped": F.coalesce(F.size(positions), F.lit(0)).cast("long"),
     }

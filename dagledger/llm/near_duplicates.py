@@ -208,7 +208,7 @@ def near_duplicate_groups(
         "doc_id long, family long, meets array<struct<task long, one int, two int>>, shingles array<long>",
     )
     links = (
-        sets.select("doc_id", "family", "shingles", F.explode("meets").alias("meet"))
+        sets.where(F.size("shingles") > 0).select("doc_id", "family", "shingles", F.explode("meets").alias("meet"))
         .groupBy("meet.task", "meet.one", "meet.two")
         .applyInPandas(_link(percent), "a long, b long")
     )

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dagledger.llm.spans import pattern_spans
+from dagledger.functions.binding import bound
+from dagledger.llm.spans import blanked, pattern_spans
 from dagledger.session import staged
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -21,8 +22,10 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
+#: Stands for the characters of secrets already found.
+_FOUND = "\x01"
 #: Strings to test: 20 characters or more of the base64 alphabets.
-CODED = r"[A-Za-z0-9+/_-]{20,}"
+CODED = r"[A-Za-z0-9+/_\x01-]{20,}"
 #: The alphabet with letters that are frequent in prose first, so that prose in one case fills few of its ranges.
 _COMMON_FIRST = "etaoinsrhldcumfpgwybvkxjqz"
 #: Each encoding with the strings it may write and its alphabet in a fixed order; the first that fits is taken.
@@ -91,8 +94,13 @@ def _codes(string: Column, alphabet: Column) -> Column:
     return F.transform(F.filter(places, lambda p: p > 0), lambda p: (p - 0.5) / size)
 
 
-def _tested(text: Column, base: Column) -> Column:
-    """Strings of an encoding outside the base spans, with their chance and that of the ordinary text before them."""
+def _is_secret(assignment: Column) -> Column:
+    """Whether a match of ``ASSIGN`` gives a value of 6 or more characters."""
+    return F.char_length(F.regexp_extract(assignment, ASSIGN, 1)) >= 6
+
+
+def _tested(text: Column) -> Column:
+    """Strings of an encoding outside the known forms, with their chance and that of the ordinary text before them."""
 
     def alphabet(string: Column) -> Column:
         found = F.lit(None).cast("string")
@@ -100,23 +108,25 @@ def _tested(text: Column, base: Column) -> Column:
             found = F.when(string.rlike(form), letters).otherwise(found)
         return found
 
-    strings = F.filter(
-        pattern_spans(text, CODED),
-        lambda s: alphabet(s["match"]).isNotNull() & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
+    rest = blanked(blanked(blanked(text, ASSIGN, _FOUND, _is_secret), ACCESS, _FOUND), HEX, _FOUND)
+    strings = F.filter(pattern_spans(rest, CODED), lambda s: ~F.contains(s["match"], F.lit(_FOUND)) & alphabet(s["match"]).isNotNull())
 
-    def prepare(s: Column) -> Column:
-        letters = alphabet(s["match"])
+    def moments(string: Column, letters: Column) -> Column:
         ranges = F.when(F.char_length(letters) % CELLS[0] == 0, CELLS[0]).otherwise(CELLS[1])
+        return bound(_codes(string, letters), lambda codes: _moments(codes, ranges))
+
+    def prepare(s: Column) -> Column:
         length = s["end"] - s["start"]
-        before = F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - 8 * length), F.least(s["start"], 8 * length))
-        plain = F.right(F.regexp_replace(before, r"[^A-Za-z0-9]", ""), length)
-        return F.struct(
-            s["start"].alias("start"),
-            s["end"].alias("end"),
-            F.char_length(letters).alias("letters"),
-            _moments(_codes(s["match"], letters), ranges).alias("own"),
-            _moments(_codes(plain, letters), ranges).alias("plain"),
+        plain = F.right(F.regexp_replace(F.right(s["gap"], 8 * length), r"[^A-Za-z0-9]", ""), length)
+        return bound(
+            alphabet(s["match"]),
+            lambda letters: F.struct(
+                s["start"].alias("start"),
+                s["end"].alias("end"),
+                F.char_length(letters).alias("letters"),
+                moments(s["match"], letters).alias("own"),
+                moments(plain, letters).alias("plain"),
+            ),
         )
 
     return F.transform(
@@ -177,7 +187,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     A null or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    assign = F.filter(pattern_spans(text, ASSIGN), lambda s: F.char_length(F.regexp_extract(s["match"], ASSIGN, 1)) >= 6)
+    assign = F.filter(pattern_spans(text, ASSIGN), lambda s: _is_secret(s["match"]))
     kinds = {"assign": assign, "access": pattern_spans(text, ACCESS), "hex": pattern_spans(text, HEX)}
 
     def labelled(spans: Column, kind: str) -> Column:
@@ -188,7 +198,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
 
     known = F.concat(*(labelled(spans, kind) for kind, spans in kinds.items()))
     found = docs.select("doc_id", text.alias("text"), known.alias("known"))
-    found = staged(found.select("doc_id", "known", _tested(F.col("text"), F.col("known")).alias("tested")), "secret-spans")
+    found = staged(found.select("doc_id", "known", _tested(F.col("text")).alias("tested")), "secret-spans")
     limits = _limits(found, false_share)
 
     def accepted(s: Column) -> Column:
