@@ -29,7 +29,9 @@ def secrets(spark, n):
     rng = random.Random(13)
     text = " ".join(f"token={k:06d}x and {"".join(rng.choices("0123456789abcdef", k=24))} or {rng.randbytes(18).hex().upper()}Z words" for k in range(n))
     got = find_secrets(spark.createDataFrame([(1, text)], SCHEMA)).first().spans
-    assert sum(s.kind == "assign" for s in got) == sum(s.kind == "hex" for s in got) == n
+    assert sum(s.kind == "assign" for s in got) == n
+    # Now and then a string in capitals has a run of 24 digits too.
+    assert [(s.start, s.end) for s in got if s.kind == "hex"] == [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
 
 
 @pytest.mark.parametrize(("job", "size"), [(shared_lines, 10_000), (secrets, 4_000)])
