@@ -13,10 +13,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dagledger.operators.attempts import current_attempts, instance_outcomes
+from dagledger.operators.attempts import current_attempts, instance_outcomes, seconds_between
+from dagledger.operators.quantiles import exact_quantiles
 
 RUN = ["dag_id", "run_id"]
 BROKEN_STATES = ["failed", "upstream_failed"]
+ENDED_STATES = ["success", "skipped", *BROKEN_STATES]
 _TASK = "struct<task_id: string, upstream: array<int>, since: array<string>>"
 
 
@@ -126,3 +128,46 @@ def rerun_plan(runs: DataFrame, attempts: DataFrame, dependencies: DataFrame) ->
         *RUN, "t.task_id", F.array_contains("broken", F.col("t.task_id")).alias("broken"),
         F.when(~F.coalesce("cyclic", F.lit(False)), F.col("t.wave")).alias("wave"),
     )
+
+
+def unfinished_run_eta(dags: DataFrame, runs: DataFrame, current: DataFrame, dependencies: DataFrame, as_of: str) -> DataFrame:
+    """How long each running or queued run will still take, and whether it will end after its deadline.
+
+    A task usually takes the median time of its successful attempts (0 without any). What is left of an instance
+    is nothing once its greatest try has ended, the usual time less the time since its start while
+    it runs, and the whole usual time before. The run takes as long as its longest chain of
+    dependent tasks: ``remaining_s``, null if the dependencies form a cycle. The ``deadline`` is the pipeline's
+    ``sla_seconds`` after the end of the run's interval; ``late`` is null without one.
+    """
+    now = F.to_timestamp(F.lit(as_of))
+    unfinished = runs.where(F.col("state").isin("running", "queued")).select("run_key", *RUN, "data_interval_end")
+    usual = exact_quantiles(current.where("state = 'success'"), ["dag_id", "task_id"], "duration", {"usual_s": 0.5})
+    by_task = F.map_from_entries(F.collect_list(F.struct("task_id", "usual_s"))).alias("usual")
+    pipelines = task_graphs(dependencies).join(usual.groupBy("dag_id").agg(by_task), "dag_id", "full_outer")
+
+    usually = F.coalesce("usual_s", F.lit(0.0))
+    running_for = F.coalesce(seconds_between(F.col("final_start_date"), now), F.lit(0.0))
+    left = (
+        F.when(F.col("final_state").isin(ENDED_STATES), 0.0)
+        .when(F.col("final_state") == "running", F.greatest(F.lit(0.0), F.least(usually, usually - running_for)))
+        .otherwise(usually)
+    )
+    instances = instance_outcomes(current.join(unfinished.select(*RUN).distinct(), RUN, "left_semi"), ["start_date"])
+    tasks = instances.join(usual, ["dag_id", "task_id"], "left").groupBy(*RUN, "task_id").agg(F.max(left).alias("left_s"))
+    per_run = tasks.groupBy(*RUN).agg(F.map_from_entries(F.collect_list(F.struct("task_id", "left_s"))).alias("own"))
+
+    def add(chains: Column, task: Column) -> Column:
+        """The longest time until the task has ended."""
+        before = F.coalesce(F.array_max(F.transform(task["upstream"], lambda i: F.get(chains, i))), F.lit(0.0))
+        own = F.coalesce(F.try_element_at("own", task["task_id"]), F.try_element_at("usual", task["task_id"]), F.lit(0.0))
+        return F.concat(chains, F.array(before + own))
+
+    names = F.coalesce(F.map_keys("own"), F.array().cast("array<string>"))
+    chains = F.aggregate(_with_others(F.col("tasks"), names), F.array().cast("array<double>"), add, F.array_max)
+    remaining = F.when(~F.coalesce("cyclic", F.lit(False)), F.coalesce(chains, F.lit(0.0)))
+    deadline = F.col("data_interval_end") + F.make_dt_interval(secs=F.col("sla_seconds"))
+    return (
+        unfinished.join(per_run, RUN, "left").join(pipelines, "dag_id", "left").join(dags.select("dag_id", "sla_seconds"), "dag_id", "left")
+        .select("run_key", *RUN, remaining.alias("remaining_s"), deadline.alias("deadline"))
+        .withColumn("late", F.col("remaining_s") > seconds_between(now, F.col("deadline")))
+    )

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from dagledger.functions import params as P
 from dagledger.functions.payloads import allow_last_key_wins
 from dagledger.operators import attempts as A
+from dagledger.operators import costs as C
 from dagledger.operators import failures as FA
 from dagledger.operators import heartbeats as H
 from dagledger.operators import metrics as M
 from dagledger.operators import models as ML
 from dagledger.operators import runs as R
 from dagledger.operators import trends as T
+from dagledger.operators.archiving import RunArchive
 from dagledger.operators.state import StateTable
 from dagledger.session import fresh_dir
 from dagledger.sources.sinks import overwrite_partitions
@@ -110,6 +112,11 @@ def host_failure_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return A.host_failures(current(spark, root, ["hostname", "state"]))
 
 
+def worker_cost_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Host hours of each day, charged to the owners of the pipelines that used them."""
+    return C.host_hours_by_owner(load(spark, root, "dags", ["dag_id", "owner"]), current(spark, root, ["hostname", "start_date", "end_date"]))
+
+
 def mapped_task_fanout(spark: SparkSession, root: str) -> DataFrame:
     return A.mapped_fanout(current(spark, root, ["state"]))
 
@@ -177,6 +184,17 @@ def run_retention(spark: SparkSession, root: str) -> DataFrame:
     return R.keep_newest(runs(spark, root), n=25)
 
 
+def run_history_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Move all but the 25 newest runs of each pipeline to an archive, with their attempts and logs."""
+    exported = {"runs": load(spark, root, "dag_runs"), "attempts": load(spark, root, "task_attempts"), "logs": load(spark, root, "task_logs")}
+    archive = RunArchive(fresh_dir(spark, "run_history"))
+    archive.move_old_runs(exported, keep=25)
+    archive.check_complete(exported)
+    if archive.move_old_runs(archive.live(spark), keep=25):
+        raise RuntimeError("runs that should stay live were archived by a second pass")
+    return archive.report(spark)
+
+
 def duplicate_run_detect(spark: SparkSession, root: str) -> DataFrame:
     return R.duplicate_runs(load(spark, root, "dag_runs"))
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dagledger.operators import attempts as A
 from dagledger.operators import lineage as L
+from dagledger.operators import refreshes as R
 from dagledger.operators import taskgraphs as T
-from dagledger.plans.history import current, runs
+from dagledger.plans.history import AS_OF, current, runs
 from dagledger.session import staged
 from dagledger.sources.tables import load
 
@@ -50,6 +51,17 @@ def dataset_freshness(spark: SparkSession, root: str) -> DataFrame:
     return L.dataset_freshness(_edges(spark, root), current(spark, root, ["state", "end_date"]))
 
 
+def dataset_refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which datasets to rebuild so that none is out of date, by which tasks and in which order."""
+    return R.refresh_plan(_edges(spark, root), staged(current(spark, root, ["state", "end_date"]), "current-attempts"))
+
+
+def outdated_input_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Task runs to repeat, because a dataset they read was refreshed afterwards for the same interval."""
+    of_runs = runs(spark, root, ["dag_id", "run_id", *R.INTERVAL])
+    return R.outdated_reads(_edges(spark, root), of_runs, current(spark, root, ["state", "start_date", "end_date"]))
+
+
 def _dependencies(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "task_dependencies", ["dag_id", "upstream_task_id", "downstream_task_id"])
 
@@ -63,3 +75,10 @@ def failed_run_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
     """What to run again in every failed run, in the order in which tasks can start."""
     attempts = load(spark, root, "task_attempts", [*A.ATTEMPT_KEY, "recorded_at", "ti_event_id", "state"])
     return T.rerun_plan(runs(spark, root, ["dag_id", "run_id", "state"]), attempts, _dependencies(spark, root))
+
+
+def unfinished_run_eta(spark: SparkSession, root: str) -> DataFrame:
+    """How long unfinished runs will still take, and which will miss their deadline."""
+    attempts = staged(current(spark, root, ["state", "start_date", "duration"]), "current-attempts")
+    of_runs = runs(spark, root, ["dag_id", "run_id", "state", "data_interval_end"])
+    return T.unfinished_run_eta(load(spark, root, "dags", ["dag_id", "sla_seconds"]), of_runs, attempts, _dependencies(spark, root), AS_OF)
