@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dagledger.operators import archives as Z
+from dagledger.operators import deltas as D
+from dagledger.operators.snapshots import store_snapshot, stored_diff
 from dagledger.operators.sync import snapshot_diff
-from dagledger.session import fresh_dir
+from dagledger.session import fresh_dir, staged
 from dagledger.sources.tables import load
 
 
@@ -28,6 +30,36 @@ def dag_file_diff(spark: SparkSession, root: str) -> DataFrame:
     return diff.select("path", "change", "old_etag", "new_etag")
 
 
+def dag_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """The labels of ``dag_file_diff``, from two stored snapshots of which only differing key ranges are joined."""
+    compare = ["etag", "size", "mtime"]
+    listing = _files(spark, root).select("side", "path", *compare)
+    paths = {side: fresh_dir(spark, f"{side}-snapshot") for side in ("local", "remote")}
+    for side, path in paths.items():
+        store_snapshot(listing.where(F.col("side") == side), path, ["path"], compare)
+    return stored_diff(paths["local"], paths["remote"], listing, ["path"], compare).select("path", "change", "old_etag", "new_etag")
+
+
+def dag_file_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """For every new or changed file, how many bytes must be sent to the local copy and how many chunks it has already.
+
+    ``sha256`` is that of the file as the copy puts it together. Pipeline files are small, so chunks have 256 bytes on average.
+    """
+    files = _files(spark, root).select("side", "path", "content")
+    local, remote = (files.where(F.col("side") == side) for side in ("local", "remote"))
+    changed = D.changed_files(local, remote)
+    held = staged(D.file_chunks(local, average=256), "held-chunks")
+    deltas = staged(D.file_deltas(D.file_chunks(changed, average=256), held), "deltas")
+    sizes = deltas.groupBy("path").agg(
+        F.sum("size").alias("size"), F.count("*").alias("n_chunks"), F.count_if(F.col("data").isNull()).alias("n_reused"),
+        F.coalesce(F.sum(F.octet_length("data")), F.lit(0)).alias("bytes_to_send"),
+    )
+    rebuilt = D.rebuild(deltas, held).select("path", F.sha2("content", 256).alias("sha256"))
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("size", "n_chunks", "n_reused", "bytes_to_send")]
+    of_empty = F.sha2(F.lit(b""), 256)
+    return changed.select("path").join(sizes.join(rebuilt, "path"), "path", "left").select("path", *numbers, F.coalesce("sha256", of_empty).alias("sha256"))
+
+
 def archive_rows(files: DataFrame, side: str) -> DataFrame:
     return files.where((F.col("side") == side) & F.col("path").endswith(".zip")).select("path", "content")
 
