@@ -15,6 +15,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,9 +35,10 @@ def unsafe_name(name: str) -> bool:
     return any(part == ".." for part in re.split(r"[\\/]", name))
 
 
-def _member_rows(archive_path: str, content: bytes) -> list[tuple]:
+def member_rows(archive_path: str, archive: BinaryIO) -> list[tuple]:
+    """The rows of :func:`archive_members` for one open archive."""
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(archive)
         infos = zf.infolist()
     except (zipfile.BadZipFile, ValueError, OSError, EOFError):
         return [(archive_path, None, None, "corrupt", None, None)]
@@ -71,7 +73,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["archive_path"], pdf["content"]):
-            rows.extend(_member_rows(path, bytes(content)))
+            rows.extend(member_rows(path, io.BytesIO(content)))
         yield pd.DataFrame(rows, columns=cols)
 
 
