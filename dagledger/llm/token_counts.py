@@ -4,7 +4,9 @@ Only lengths leave the Python workers. Texts arrive in slices of about equal
 bytes and are cut at safe boundaries: a byte-level tokenizer starts a new token
 at every single blank between two printing characters, so the counts of the
 pieces add up to the count of the text. Most pieces are words seen before;
-each different piece is encoded once per task, all new ones in one call.
+each different piece is encoded once per task, all new ones in one call. Long
+stretches without such blanks (minified JSON, Chinese) are cut where letters
+meet digits or signs, which never share a token.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from dagledger.llm.textarrays import IS_SPACE, Texts, byte_table, gather, range_
 
 #: Pieces whose counts a task remembers (16 bytes each); beyond that it starts anew.
 REMEMBERED = 4_000_000
+#: Characters that are encoded in one call where a text has no blanks.
+STRETCH = 100_000
+#: A letter beside a digit, or a sign other than an apostrophe beside one of them.
+_SEAM = regex.compile(r"(?<=\p{L})(?=[^\s\p{L}'])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
 #: First bytes of characters among which Unicode has further white space.
 _MAY_BE_SPACE = byte_table(b"\xc2\xe1\xe2\xe3")
 
@@ -54,14 +61,37 @@ class _Counter:
         self.bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, number in vocabulary.items():
             self.bytes[number] = len(token)
-        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+        added = self.tokenizer.get_added_tokens_decoder()
+        for number, token in added.items():
             self.bytes[number] = len(token.content.encode())
+        self.added = [token.content for token in added.values()]
         self.known = np.empty(0, dtype=np.uint64)
         self.counts = np.empty(0, dtype=np.int64)
 
+    def stretches(self, text: str) -> Iterator[str]:
+        """Cut a text at the first seam after every ``STRETCH`` characters, but not within an added token."""
+        start = 0
+        for seam in iter(lambda: self._seam(text, start + STRETCH), None):
+            yield text[start:seam]
+            start = seam
+        yield text[start:]
+
+    def _seam(self, text: str, at: int) -> int | None:
+        while found := _SEAM.search(text, at):
+            at = found.start()
+            within = (text.find(token, max(at - len(token) + 1, 0), at + len(token) - 1) for token in self.added)
+            if all(place < 0 for place in within):
+                return at
+            at += 1
+        return None
+
     def alone(self, texts: list[str]) -> np.ndarray:
         """Token counts of texts, each encoded by itself."""
-        return np.array([len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], dtype=np.int64)
+        counts = [len(e) for e in self.tokenizer.encode_batch_fast([t if len(t) <= STRETCH else "" for t in texts], add_special_tokens=False)]
+        for i, text in enumerate(texts):
+            if len(text) > STRETCH:
+                counts[i] = sum(len(self.tokenizer.encode(part, add_special_tokens=False)) for part in self.stretches(text))
+        return np.array(counts, dtype=np.int64)
 
     def joined(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Token counts of pieces that all begin at a safe cut."""
@@ -73,10 +103,14 @@ class _Counter:
         inside = place < len(self.known)
         new[inside] = self.known[place[inside]] != keys[inside]
         if new.any():
-            _, text, begins = gather(data, starts[first[new]], ends[first[new]])
+            starts, ends = starts[first[new]], ends[first[new]]
+            found = np.zeros(len(starts), dtype=np.int64)
+            long = ends - starts > STRETCH
+            found[long] = self.alone([data[a:b].tobytes().decode() for a, b in zip(starts[long], ends[long], strict=True)])
+            _, text, begins = gather(data, starts[~long], ends[~long])
             tokens = self.tokenizer.encode(text.tobytes().decode(), add_special_tokens=False).ids
             opens = np.cumsum(self.bytes[tokens]) - self.bytes[tokens]
-            found = np.diff(np.searchsorted(opens, np.append(begins, len(text))))
+            found[~long] = np.diff(np.searchsorted(opens, np.append(begins, len(text))))
             self.known = np.insert(self.known, place[new], keys[new])
             self.counts = np.insert(self.counts, place[new], found)
         return self.counts[np.searchsorted(self.known, keys)][back]
