@@ -1,8 +1,7 @@
 """ZIP archives held in tables: unpacking, packing and overlaying members.
 
-A ZIP file cannot be split, so each archive is handled whole by one Python
-task (``mapInPandas`` for unpacking, one group per shard for packing). Members
-are streamed in chunks to compute sizes and checksums; their bytes are never
+A ZIP file cannot be split, so each archive is read or written by one Python
+task. Members are streamed in chunks to compute sizes and checksums; their bytes are never
 extracted to disk, so a member named ``../x`` or ``/etc/x`` cannot escape.
 """
 
@@ -15,6 +14,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 from typing import BinaryIO
 
 import pandas as pd
@@ -88,25 +88,24 @@ def archive_members(archives: DataFrame, path_col: str = "path", content_col: st
 
 
 def _packer(out_dir: str):
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
 
-        shard = pdf["shard"].iloc[0]
-        ordered = sorted(zip(pdf["path"], pdf["content"]), key=lambda r: r[0].encode("utf-8"))
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as zf:
-            for name, content in ordered:
-                # A fixed time makes the same files give the same archive.
-                member = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
-                zf.writestr(member, bytes(content), compress_type=zipfile.ZIP_DEFLATED)
-        data = buf.getvalue()
         fs, base = pafs.FileSystem.from_uri(out_dir)
         fs.create_dir(base, recursive=True)
-        # A prefix keeps names starting with '.' or '_' visible to Spark's file readers.
-        target = f"{base.rstrip('/')}/shard-{shard}.zip"
-        with fs.open_output_stream(target) as out:
-            out.write(data)
-        return pd.DataFrame([(shard, target, len(ordered), len(data))], columns=["shard", "archive_path", "n_members", "size"])
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for shard, files in groupby(rows, key=lambda row: row.shard):
+            # A prefix keeps names starting with '.' or '_' visible to Spark's file readers.
+            target = f"{base.rstrip('/')}/shard-{shard}.zip"
+            with fs.open_output_stream(target) as out:
+                with zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED) as archive:
+                    for file in files:
+                        # A fixed time makes the same files give the same archive.
+                        member = zipfile.ZipInfo(file.path, date_time=(1980, 1, 1, 0, 0, 0))
+                        archive.writestr(member, bytes(file.content), compress_type=zipfile.ZIP_DEFLATED)
+                    n_members = len(archive.filelist)
+                size = out.tell()
+            yield pd.DataFrame([(shard, target, n_members, size)], columns=["shard", "archive_path", "n_members", "size"])
 
     return pack
 
@@ -114,11 +113,12 @@ def _packer(out_dir: str):
 def pack_archives(files: DataFrame, out_dir: str) -> DataFrame:
     """Write one ZIP archive ``shard-<shard>.zip`` per shard under ``out_dir``, members in path byte order.
 
-    ``files`` has columns shard, path and content. Each shard is packed by one
-    task; rerunning overwrites the same archive files. Returns one row per
-    archive written.
+    ``files`` has columns shard, path and content. One task writes a shard's archive, but
+    Spark sorts the files and they pass through one by one, so a shard may be larger than memory. Rerunning
+    overwrites the same archive files. Returns one row per archive written.
     """
-    return files.select("shard", "path", "content").groupBy("shard").applyInPandas(_packer(out_dir), PACKED_SCHEMA)
+    in_order = files.select("shard", "path", "content").repartition("shard").sortWithinPartitions("shard", "path")
+    return in_order.mapInPandas(_packer(out_dir), PACKED_SCHEMA)
 
 
 def overlay_members(base: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -54,3 +54,22 @@ def test_overlay_replaces_same_names_only(spark):
     )
     got = {r.member: (r.origin, r.sha256) for r in Z.overlay_members(base, incoming).collect()}
     assert got == {"a": ("incoming", "new2"), "b": ("base", "keep")}
+
+
+def test_shards_are_written_file_by_file_in_order(spark, tmp_path):
+    """Shards hold more files than one batch does."""
+    files = spark.range(900).selectExpr("concat('s', id % 3) as shard", "concat('f', id) as path", "cast(repeat('x', int(id)) as binary) as content")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    try:
+        packed = {r.shard: r for r in Z.pack_archives(files, str(tmp_path / "out")).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(packed) == ["s0", "s1", "s2"]
+    for k, shard in enumerate(sorted(packed)):
+        path = tmp_path / "out" / f"shard-{shard}.zip"
+        with zipfile.ZipFile(path) as archive:
+            assert archive.testzip() is None
+            assert archive.namelist() == sorted(f"f{i}" for i in range(k, 900, 3))
+            assert all(i.file_size == int(i.filename[1:]) for i in archive.infolist())
+        assert (packed[shard].n_members, packed[shard].size) == (300, path.stat().st_size)
