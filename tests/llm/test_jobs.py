@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
 
 import pytest
@@ -70,3 +71,13 @@ def test_labels_of_one_kind(spark, labels, score):
     docs = spark.createDataFrame([(k, f"text {k}") for k in range(3)], "doc_id long, text string")
     known = spark.createDataFrame([(k, q) for k, q in enumerate(labels)], "doc_id long, quality int")
     assert {(r.score, r.predicted) for r in score_quality(docs, known).collect()} == {(score, int(score))}
+
+
+def test_quality_cut_counts_every_label(spark):
+    """As many labelled documents fall below the cut as are labelled 0, however many there are."""
+    rng = random.Random(8)
+    n = 24_000
+    texts = [" ".join("aB3#,x"[rng.randrange(6)] * rng.randrange(1, 9) for _ in range(rng.randrange(20, 60))) for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(t.count("#") < 0.2 * len(t))) for k, t in enumerate(texts)], "doc_id long, quality int")
+    assert score_quality(docs, labels).where("predicted = 0").count() == labels.where("quality = 0").count()
