@@ -2,8 +2,8 @@
 
 Spark's file sources skip names starting with '.' or '_' and the binary file
 source also skips empty files, so a folder mirror cannot rely on them. This
-scan lists the tree itself: the driver lists only the first level, each
-sub-folder is listed recursively on an executor, and files are hashed on
+scan lists the tree itself: the driver lists only the first level, executors
+list the second and then all below it, so that a large folder is shared out, and files are hashed on
 executors in fixed-size chunks, never held whole in memory. Paths are opened
 through ``pyarrow.fs``, which speaks to local disks and to object stores alike.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 LISTING_SCHEMA = "path string, size bigint, mtime timestamp"
 SCAN_SCHEMA = "path string, size bigint, mtime timestamp, sha256 string"
 CHUNK = 1 << 20
+LISTED = 10_000
 
 
 def _filesystem(root: str):
@@ -31,18 +32,31 @@ def _relative(base: str, full: str) -> str:
     return full[len(base.rstrip("/")) + 1:]
 
 
-def _list_folders(root: str) -> callable:
+def _list_folders(root: str, recursive: bool) -> callable:
+    """List what lies in each folder (a row without a size); files are passed on."""
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
 
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=["path", "size", "mtime"]).astype({"size": "Int64"})
+
         fs, base = _filesystem(root)
+        rows = []
         for pdf in batches:
-            rows = []
-            for folder in pdf["folder"]:
-                for info in fs.get_file_info(pafs.FileSelector(folder, recursive=True)):
+            is_folder = pdf["size"].isna()
+            yield pdf[~is_folder]
+            for folder in pdf.loc[is_folder, "path"]:
+                for info in fs.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/{folder}", recursive=recursive)):
                     if info.type == pafs.FileType.File:
                         rows.append((_relative(base, info.path), info.size, info.mtime))
-            yield pd.DataFrame(rows, columns=["path", "size", "mtime"])
+                    elif info.type == pafs.FileType.Directory and not recursive:
+                        rows.append((_relative(base, info.path), None, None))
+                if len(rows) >= LISTED:
+                    yield frame(rows)
+                    rows = []
+        if rows:
+            yield frame(rows)
 
     return expand
 
@@ -76,8 +90,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     folders = [i.path for i in top if i.type == pafs.FileType.Directory]
     listed = spark.createDataFrame(pd.DataFrame(files, columns=["path", "size", "mtime"]), LISTING_SCHEMA)
     if folders:
-        seeds = spark.createDataFrame(pd.DataFrame({"folder": folders}), "folder string")
-        nested = seeds.repartition(len(folders)).mapInPandas(_list_folders(root), LISTING_SCHEMA)
+        most = 4 * spark.sparkContext.defaultParallelism
+        seeds = spark.createDataFrame([(_relative(base, f), None, None) for f in folders], LISTING_SCHEMA)
+        second = seeds.repartition(min(len(folders), most)).mapInPandas(_list_folders(root, recursive=False), LISTING_SCHEMA)
+        nested = second.repartition(most, "path").mapInPandas(_list_folders(root, recursive=True), LISTING_SCHEMA)
         listed = listed.unionByName(nested)
     return listed
 
