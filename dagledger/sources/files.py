@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 LISTING_SCHEMA = "path string, size bigint, mtime timestamp"
 SCAN_SCHEMA = "path string, size bigint, mtime timestamp, sha256 string"
 CHUNK = 1 << 20
+READ = 32 << 20
 LISTED = 10_000
 
 
@@ -61,6 +62,21 @@ def _list_folders(root: str, recursive: bool) -> callable:
     return expand
 
 
+def _read_files(root: str) -> callable:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = _filesystem(root)
+        for pdf in batches:
+            # A batch of files is given on in groups of about READ bytes.
+            for _, part in pdf.groupby(pdf["size"].cumsum() // READ):
+                contents = []
+                for rel in part["path"]:
+                    with fs.open_input_stream(f"{base.rstrip('/')}/{rel}") as stream:
+                        contents.append(stream.read())
+                yield part.assign(content=contents)
+
+    return read
+
+
 def _hash_files(root: str) -> callable:
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(root)
@@ -98,6 +114,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listed
 
 
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as :func:`list_files` gives it, with its ``content``.
+
+    Executors list and read the files, so that the driver needs no memory for them.
+    """
+    listed = list_files(spark, root).repartition(4 * spark.sparkContext.defaultParallelism)
+    return listed.mapInPandas(_read_files(root), f"{LISTING_SCHEMA}, content binary")
+
+
 def file_scan(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Every file below ``root`` with its size and the lower-case hex SHA-256 of its bytes."""
     listed = list_files(spark, root)

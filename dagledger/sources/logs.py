@@ -13,31 +13,20 @@ from pyspark.sql import functions as F
 
 from dagledger.functions.logrecords import path_fields
 from dagledger.session import ensure_utc
-from dagledger.sources.files import list_files
-
-
-def _relative(path_col, root: str):
-    """Path relative to ``root`` (the listing gives absolute, scheme-qualified paths)."""
-    return F.regexp_replace(path_col, r"^.*?" + _quote(root.rstrip("/")) + "/", "")
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+from dagledger.sources.files import list_files, read_files
 
 
 def log_scan(spark: SparkSession, root: str, with_text: bool = False) -> DataFrame:
     """One row per file below ``root``: relative path, path fields, size (and text when asked).
 
-    Sizes come from the listing, which knows empty files too. Contents are read only
-    for ``with_text``; Spark's reader leaves out empty files, whose text is then added.
+    Contents are read only for ``with_text``.
     """
     ensure_utc(spark)
-    listed = list_files(spark, root).select("path", F.col("size").alias("n_bytes"))
     if with_text:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
-        read = files.where("length > 0").select(_relative(F.col("path"), root).alias("path"), F.col("length").alias("n_bytes"), text)
-        listed = read.union(listed.where("n_bytes = 0").withColumn("text", F.lit("")))
+        listed = read_files(spark, root).select("path", F.col("size").alias("n_bytes"), text)
+    else:
+        listed = list_files(spark, root).select("path", F.col("size").alias("n_bytes"))
     scanned = listed.withColumn("_f", path_fields(F.col("path")))
     return scanned.select(
         "path", "_f.dag_id", "_f.run_id", "_f.task_id", "_f.map_index", "_f.attempt", "n_bytes",

@@ -3,6 +3,16 @@
 from __future__ import annotations
 
 from dagledger.sources.files import list_files
+from dagledger.sources.logs import log_scan
+
+
+def test_log_texts_are_listed_by_executors(spark, tmp_path):
+    file = tmp_path / "dag_id=a/run_id=b/task_id=c/attempt=1.log"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(b"\xff text")
+    scan = log_scan(spark, str(tmp_path), with_text=True)
+    assert scan.inputFiles() == []
+    assert [(r.text, r.n_bytes) for r in scan.collect()] == [("� text", 6)]
 
 
 def test_many_folders_share_tasks(spark, tmp_path):
