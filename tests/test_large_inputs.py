@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from dagledger.operators.attempts import latest_versions
 from dagledger.sources.files import list_files
 from dagledger.sources.logs import log_scan
 
 
+def test_latest_versions_sort_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, None, 9), (1, 5, 1), (1, 5, 2), (2, None, 1), (2, None, None), (None, 1, 1)], "k int, a int, b int")
+    latest = latest_versions(rows, ["k"], ["a", "b"])
+    assert sorted(latest.collect(), key=str) == sorted([(1, 5, 2), (2, None, 1), (None, 1, 1)], key=str)
+    assert "WindowGroupLimit" not in latest._jdf.queryExecution().toString()
+
+
 def test_log_texts_are_listed_by_executors(spark, tmp_path):
     file = tmp_path / "dag_id=a/run_id=b/task_id=c/attempt=1.log"
     file.parent.mkdir(parents=True)
