@@ -45,8 +45,12 @@ def file_ingest(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 
 def _closed_days(docs: DataFrame, lateness: str) -> DataFrame:
-    """Daily totals of valid order documents as one-day event-time windows (event time: run_date 00:00 UTC)."""
-    parsed = parse_docs(docs.select("doc_id", "run_date", "payload")).select(
+    """Daily totals of valid order documents as one-day event-time windows (event time: run_date 00:00 UTC).
+
+    Documents are shared out by ``doc_id`` before they are parsed, as the search for duplicates
+    needs them anyway: a micro-batch of few files would be parsed by few tasks otherwise.
+    """
+    parsed = parse_docs(docs.select("doc_id", "run_date", "payload").repartition("doc_id")).select(
         "doc_id",
         F.to_timestamp(F.col("run_date")).alias("event_time"),
         "reason",

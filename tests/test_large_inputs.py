@@ -5,6 +5,7 @@ from __future__ import annotations
 from dagledger.operators.attempts import latest_versions
 from dagledger.sources.files import list_files
 from dagledger.sources.logs import log_scan
+from dagledger.streaming import jobs
 
 
 def test_latest_versions_sort_only_after_the_shuffle(spark):
@@ -31,3 +32,8 @@ def test_many_folders_share_tasks(spark, tmp_path):
     listed = list_files(spark, str(tmp_path))
     assert {(r.path, r.size) for r in listed.collect()} == {(n, len(n)) for n in names} and listed.count() == len(names)
     assert listed.rdd.getNumPartitions() < 60
+
+
+def test_documents_of_one_file_are_parsed_by_many_tasks(spark, tmp_path):
+    docs = spark.readStream.schema("doc_id long, run_date date, payload string").parquet(str(tmp_path))
+    assert "RepartitionByExpression" in jobs._closed_days(docs, "2 days")._jdf.queryExecution().logical().toString()
