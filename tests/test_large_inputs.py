@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dagledger.operators.attempts import latest_versions
+from datetime import datetime, timedelta
+
+from dagledger.operators.attempts import current_attempts, latest_versions, running_levels
+from dagledger.sources import tables
 from dagledger.sources.files import list_files
 from dagledger.sources.logs import log_scan
 from dagledger.streaming import jobs
@@ -37,3 +40,31 @@ def test_many_folders_share_tasks(spark, tmp_path):
 def test_documents_of_one_file_are_parsed_by_many_tasks(spark, tmp_path):
     docs = spark.readStream.schema("doc_id long, run_date date, payload string").parquet(str(tmp_path))
     assert "RepartitionByExpression" in jobs._closed_days(docs, "2 days")._jdf.queryExecution().logical().toString()
+
+
+ATTEMPTS = "dag_id string, run_id string, task_id string, map_index int, try_number int, recorded_at timestamp, ti_event_id long"
+
+
+def test_parts_of_current_attempts_grow_in_number_with_the_table(spark, tmp_path, monkeypatch):
+    at = datetime(2025, 1, 1)
+    rows = [("a", f"r{k % 50}", "t", -1, 1, at, k) for k in range(100)]
+    spark.createDataFrame(rows, ATTEMPTS).write.parquet(str(tmp_path / "attempts"))
+    stored = spark.read.parquet(str(tmp_path / "attempts"))
+    monkeypatch.setattr(tables, "PART_BYTES", 100)
+    assert current_attempts(stored).rdd.getNumPartitions() > 8
+    assert sorted(r.ti_event_id for r in current_attempts(stored).collect()) == list(range(50, 100))
+
+
+def test_tables_of_unknown_size_are_not_parted(spark):
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "k int")
+    assert tables.parted(unknown, "k") is unknown
+
+
+def test_running_levels_count_the_events_of_an_instant_together_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 100)
+    t = [datetime(2025, 1, 1) + timedelta(seconds=30 * k) for k in range(5)]
+    spans = spark.createDataFrame([("a", t[0], t[2]), ("a", t[0], t[1]), ("a", t[1], t[4]), ("a", t[2], t[4])], "k string, start_date timestamp, end_date timestamp")
+    levels = running_levels(spans, ["k"])
+    assert sorted(tuple(r)[1:] for r in levels.collect())[:-1] == [(t[0], t[1], 2), (t[1], t[2], 2), (t[2], t[4], 2)]
+    assert [(r.t, r.level) for r in levels.where("next_t is null").collect()] == [(t[4], 0)]
+    assert "RepartitionByExpression" in levels._jdf.queryExecution().logical().toString()
