@@ -8,7 +8,7 @@ from dagledger.operators.attempts import current_attempts, latest_versions, runn
 from dagledger.sources import tables
 from dagledger.sources.files import list_files
 from dagledger.sources.logs import log_scan
-from dagledger.streaming import jobs
+from dagledger.streaming import alarms, jobs
 
 
 def test_latest_versions_sort_only_after_the_shuffle(spark):
@@ -68,3 +68,14 @@ def test_running_levels_count_the_events_of_an_instant_together_in_many_parts(sp
     assert sorted(tuple(r)[1:] for r in levels.collect())[:-1] == [(t[0], t[1], 2), (t[1], t[2], 2), (t[2], t[4], 2)]
     assert [(r.t, r.level) for r in levels.where("next_t is null").collect()] == [(t[4], 0)]
     assert "RepartitionByExpression" in levels._jdf.queryExecution().logical().toString()
+
+
+def test_attempts_of_silent_jobs_are_sorted_in_small_parts(spark, tmp_path, monkeypatch):
+    at = datetime(2025, 1, 1)
+    rows = [("a", f"r{k}", "t", -1, 1, at, k, k % 50, None) for k in range(100)]
+    spark.createDataFrame(rows, f"{ATTEMPTS}, job_id long, end_date timestamp").write.parquet(str(tmp_path / "attempts"))
+    monkeypatch.setattr(tables, "PART_BYTES", 100)
+    silences = spark.createDataFrame([(7, "worker", at, None)], alarms.EVENT)
+    named = alarms.alarm_table(silences, spark.read.parquet(str(tmp_path / "attempts")))
+    assert [r.run_id for r in named.collect()] == ["r57"]
+    assert "RepartitionByExpression" in named._jdf.queryExecution().logical().toString()
